@@ -270,3 +270,26 @@ def orders_segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics = M.customer_metrics(tx, ORDERS_AS_OF, money_places=2)
     segs = with_rule_segments(S.ntile_scores(metrics))
     return Y.segment_distribution(segs)
+
+
+# ---------------------------------------------------------------- snapshots
+
+SNAPSHOT_FIRST = "2023-02-01"
+SNAPSHOT_LAST = "2026-01-01"
+MIGRATION_DATES = ("2025-07-01", "2026-01-01")
+
+
+def monthly_segment_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule segment sizes and revenue at each month start."""
+    from segwise.operators.snapshots import month_starts, segment_sizes, snapshot_segments
+    dates = month_starts(SNAPSHOT_FIRST, SNAPSHOT_LAST)
+    return segment_sizes(snapshot_segments(purchases(spark, data_dir), dates))
+
+
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves between rule segments from mid-2025 to the start of 2026."""
+    import datetime as dt
+    from segwise.operators.snapshots import segment_moves, snapshot_segments
+    before, after = (dt.date.fromisoformat(d) for d in MIGRATION_DATES)
+    segs = snapshot_segments(purchases(spark, data_dir), [before, after])
+    return segment_moves(segs, before, after)

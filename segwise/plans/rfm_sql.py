@@ -231,3 +231,41 @@ SELECT segment, CAST(row_number() OVER (ORDER BY revenue DESC, segment) AS INTEG
        CASE WHEN sum(revenue) OVER () <> 0 THEN 100.0::DOUBLE * CAST(sum(revenue) OVER (ORDER BY revenue DESC, segment
            ROWS UNBOUNDED PRECEDING) AS DOUBLE) / CAST(sum(revenue) OVER () AS DOUBLE) END AS cum_pct_revenue
 FROM g"""
+
+
+def _snapshot_sql(dates: list) -> str:
+    values = ", ".join(f"(DATE '{d}')" for d in dates)
+    return f"""d(as_of) AS (VALUES {values}),
+sm AS (
+    SELECT d.as_of, t.customer_id,
+           CAST(date_diff('day', CAST(max(t.purchase_date) AS DATE), d.as_of) AS BIGINT) AS recency_days,
+           CAST(count(DISTINCT t.order_id) AS BIGINT) AS frequency,
+           coalesce(sum(t.order_value), 0) AS monetary
+    FROM d JOIN customer_transactions t ON t.purchase_date < CAST(d.as_of AS TIMESTAMP)
+    WHERE t.customer_id IS NOT NULL GROUP BY d.as_of, t.customer_id),
+ss AS (
+    SELECT *, ntile(5) OVER (PARTITION BY as_of ORDER BY recency_days DESC, customer_id) AS r_score,
+           ntile(5) OVER (PARTITION BY as_of ORDER BY frequency, customer_id) AS f_score,
+           ntile(5) OVER (PARTITION BY as_of ORDER BY CAST(monetary AS DOUBLE), customer_id) AS m_score
+    FROM sm),
+sg AS (SELECT *, {RULE_CASE} AS segment FROM ss)"""
+
+
+def _month_starts(first: str, last: str) -> list:
+    import datetime as dt
+    day, end, out = dt.date.fromisoformat(first), dt.date.fromisoformat(last), []
+    while day <= end:
+        out.append(day.isoformat())
+        day = (day.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+    return out
+
+
+MONTHLY_SEGMENT_SNAPSHOTS_SQL = f"""WITH {_snapshot_sql(_month_starts('2023-02-01', '2026-01-01'))}
+SELECT as_of, segment, CAST(count(*) AS BIGINT) AS customers, CAST(sum(monetary) AS DOUBLE) AS revenue
+FROM sg GROUP BY as_of, segment"""
+
+SEGMENT_MIGRATION_SQL = f"""WITH {_snapshot_sql(['2025-07-01', '2026-01-01'])}
+SELECT coalesce(a.segment, 'none') AS from_segment, b.segment AS to_segment, CAST(count(*) AS BIGINT) AS customers
+FROM (SELECT * FROM sg WHERE as_of = DATE '2026-01-01') b
+LEFT JOIN (SELECT * FROM sg WHERE as_of = DATE '2025-07-01') a ON a.customer_id = b.customer_id
+GROUP BY 1, 2"""

@@ -33,6 +33,8 @@ CASES = [
     (rfm.top_customers, Q.TOP_CUSTOMERS_SQL),
     (rfm.top_customers_per_segment, Q.TOP_CUSTOMERS_PER_SEGMENT_SQL),
     (rfm.segment_revenue_pareto, Q.SEGMENT_REVENUE_PARETO_SQL),
+    (rfm.monthly_segment_snapshots, Q.MONTHLY_SEGMENT_SNAPSHOTS_SQL),
+    (rfm.segment_migration, Q.SEGMENT_MIGRATION_SQL),
 ]
 
 
