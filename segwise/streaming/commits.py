@@ -1,0 +1,100 @@
+"""Exactly-once output of micro-batches and merges.
+
+Every batch writes its rows into a fresh folder, then creates a small JSON
+commit file named by the batch id.  A batch whose commit file exists is
+skipped, so a batch replayed after a failure (Structured Streaming replays
+the last uncommitted batch with the same id and rows) changes nothing.
+Readers use only folders named by commit files, never a half-written one.
+Nothing is ever deleted.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from segwise.sources.files import _fs
+
+
+def _write_new_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Create ``path`` with ``text`` via a temporary file and a rename.
+
+    Returns False (and leaves the existing file) if ``path`` already exists.
+    """
+    fs, final = _fs(spark, path)
+    if fs.exists(final):
+        return False
+    jvm = spark.sparkContext._jvm
+    parent = final.getParent()
+    tmp = jvm.org.apache.hadoop.fs.Path(parent, f".{final.getName()}.{uuid.uuid4().hex}.tmp")
+    stream = fs.create(tmp, False)
+    stream.write(bytearray(text.encode("utf-8")))
+    stream.close()
+    return bool(fs.rename(tmp, final))
+
+
+class CommitLog:
+    """Batch commits below ``base``: data folders plus ``_commits/<id>.json``."""
+
+    def __init__(self, spark: SparkSession, base: str):
+        self.spark = spark
+        self.base = base.rstrip("/")
+
+    def _marker(self, batch_id: int) -> str:
+        return f"{self.base}/_commits/{batch_id:020d}.json"
+
+    def is_committed(self, batch_id: int) -> bool:
+        fs, path = _fs(self.spark, self._marker(batch_id))
+        return bool(fs.exists(path))
+
+    def new_folder(self, name: str) -> str:
+        return f"{self.base}/data/{name}-{uuid.uuid4().hex[:12]}"
+
+    def commit(self, batch_id: int, info: dict) -> bool:
+        """Record a finished batch; False if it was committed before."""
+        return _write_new_file(self.spark, self._marker(batch_id), json.dumps({"batch_id": batch_id, **info}))
+
+    def entries(self) -> list:
+        """All commit records, in batch order (one small JSON file each)."""
+        fs, folder = _fs(self.spark, f"{self.base}/_commits")
+        if not fs.exists(folder):
+            return []
+        names = sorted(s.getPath().getName() for s in fs.listStatus(folder)
+                       if s.getPath().getName().endswith(".json") and not s.getPath().getName().startswith("."))
+        out = []
+        for name in names:
+            fs2, p = _fs(self.spark, f"{self.base}/_commits/{name}")
+            stream = fs2.open(p)
+            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            try:
+                out.append(json.loads(reader.readLine()))
+            finally:
+                reader.close()
+        return out
+
+    def write_batch(self, batch_id: int, outputs: dict) -> bool:
+        """Write each named DataFrame to a fresh folder and commit them together."""
+        if self.is_committed(batch_id):
+            return False
+        paths = {}
+        for name, df in outputs.items():
+            path = self.new_folder(f"{name}-batch{batch_id}")
+            df.write.parquet(path)
+            paths[name] = path
+        return self.commit(batch_id, {"paths": paths})
+
+    def read(self, name: str, schema) -> DataFrame:
+        """Union of the committed folders of output ``name`` (with its batch id)."""
+        from pyspark.sql import functions as F
+        frames = [self.spark.read.schema(schema).parquet(e["paths"][name])
+                  .withColumn("batch_id", F.lit(e["batch_id"]).cast("bigint"))
+                  for e in self.entries() if name in e.get("paths", {})]
+        if not frames:
+            return self.spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("bigint"))
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
