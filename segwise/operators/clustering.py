@@ -21,6 +21,7 @@ Only bounded summaries reach the driver: one moments row, at most
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass, field
 
@@ -55,12 +56,19 @@ class Standardizer:
 
     @classmethod
     def fit(cls, scores: DataFrame, columns=SCORE_COLS) -> "Standardizer":
-        aggs = [F.count(F.lit(1)).alias("n")]
+        """Moments of the score columns over all customers."""
+        return cls.from_points(score_points(scores, columns), columns)
+
+    @classmethod
+    def from_points(cls, points: DataFrame, columns=SCORE_COLS) -> "Standardizer":
+        """Moments from distinct points weighted by their customer count ``w``."""
+        w = F.col("w").cast("bigint")
+        aggs = [F.sum(w).alias("n")]
         for i, c in enumerate(columns):
-            aggs += [F.sum(F.col(c).cast("bigint")).alias(f"s1_{i}"),
-                     F.sum(F.col(c).cast("bigint") * F.col(c).cast("bigint")).alias(f"s2_{i}")]
-        row = scores.agg(*aggs).collect()[0]  # one row of moments
-        n = row["n"]
+            x = F.col(c).cast("bigint")
+            aggs += [F.sum(w * x).alias(f"s1_{i}"), F.sum(w * x * x).alias(f"s2_{i}")]
+        row = points.agg(*aggs).collect()[0]  # one row of moments
+        n = row["n"] or 0
         means, sds = [], []
         for i in range(len(columns)):
             s1, s2 = row[f"s1_{i}"] or 0, row[f"s2_{i}"] or 0
@@ -107,8 +115,21 @@ def _distances(zs: list, centroids: Column) -> Column:
     return F.transform(_sq_distances(zs, centroids), F.sqrt)
 
 
+def json_literal(value, ddl: str) -> Column:
+    """A bounded nested constant as one literal, parsed (and constant-folded) by Spark.
+
+    One JSON string instead of hundreds of ``lit`` calls keeps plan building
+    cheap in the iterative loops; Python's float repr round-trips exactly.
+    """
+    return F.from_json(F.lit(json.dumps(value)), ddl)
+
+
 def _centroid_literal(centroids: list) -> Column:
-    return F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centroids])
+    return json_literal([[float(x) for x in c] for c in centroids], "array<array<double>>")
+
+
+def _centroid_tables(tables: list) -> Column:
+    return json_literal([[[float(x) for x in c] for c in t] for t in tables], "array<array<array<double>>>")
 
 
 def nearest(zs: list, centroids: Column, tol: float = TIE_TOLERANCE):
@@ -132,11 +153,22 @@ def assign(df: DataFrame, centroids: list, zs: list | None = None, base: int = 0
             .drop("_idx"))
 
 
-def weighted_points(scores: DataFrame, std: Standardizer) -> DataFrame:
-    """Distinct score triples with their customer count and z-coordinates."""
-    points = scores.groupBy(*std.columns).agg(F.count(F.lit(1)).alias("w"))
+def score_points(scores: DataFrame, columns=SCORE_COLS) -> DataFrame:
+    """Distinct score triples with their customer count ``w``, materialised.
+
+    Scores are 1..5, so there are at most 125 rows whatever the input size;
+    they are kept in one partition, so the many small jobs that iterate over
+    them (seeding, Lloyd steps, silhouette) run as single tasks without a
+    shuffle.
+    """
+    points = scores.groupBy(*columns).agg(F.count(F.lit(1)).alias("w"))
+    return materialize(points.coalesce(1))
+
+
+def weighted_points(points: DataFrame, std: Standardizer) -> DataFrame:
+    """Distinct points with their z-coordinates added."""
     zs = [std.z(i, F.col(c)).alias(Z_COLS[i]) for i, c in enumerate(std.columns)]
-    return materialize(points.select(*std.columns, "w", *zs))
+    return points.select(*std.columns, "w", *zs)
 
 
 @dataclass
@@ -150,6 +182,7 @@ class Fit:
     restart: int = 0
     seed: int | None = None
     restarts: list = field(default_factory=list)  # per restart: dict(restart, seed, cost, iterations)
+    points: DataFrame | None = None  # weighted distinct points the fit ran on
 
 
 def _score_mean_centroid(std: Standardizer, sums) -> tuple:
@@ -170,13 +203,15 @@ def _lloyd(points: DataFrame, std: Standardizer, initial: dict, max_iter: int,
         raise ValueError("restarts must be numbered 0..n-1")
     k = len(initial[restarts[0]])
     zs = [F.col(c) for c in Z_COLS]
-    expanded = points.select("*", F.explode(F.array(*[F.lit(r) for r in restarts])).alias("restart"))
+    # One partition (at most 125 points x restarts rows), so the per-step
+    # aggregations below need no shuffle.
+    expanded = points.coalesce(1).select("*", F.explode(F.sequence(F.lit(0), F.lit(len(restarts) - 1)))
+                                         .alias("restart"))
     current = {r: list(initial[r]) for r in restarts}
     previous_sums: dict = {}
     done: dict = {}
     for iteration in range(1, max_iter + 1):
-        table = F.array(*[_centroid_literal(current[r]) for r in restarts])
-        mine = F.element_at(table, F.col("restart") + 1)
+        mine = F.element_at(_centroid_tables([current[r] for r in restarts]), F.col("restart") + 1)
         index, dmin = nearest(zs, mine, tol)
         active = [r for r in restarts if r not in done]
         rows = (expanded.where(F.col("restart").isin(active))
@@ -218,15 +253,18 @@ def kmeans_plus_plus(points: DataFrame, std: Standardizer, k: int, seeds: list)
     """k-means++ starting centroids for each seed, all seeds in the same jobs."""
     restarts = list(range(len(seeds)))
     zs = [F.col(c) for c in Z_COLS]
-    expanded = points.select("*", F.explode(F.array(*[F.lit(r) for r in restarts])).alias("restart"))
+    # One partition (at most 125 points x restarts rows), so the per-step
+    # aggregations below need no shuffle.
+    expanded = points.coalesce(1).select("*", F.explode(F.sequence(F.lit(0), F.lit(len(restarts) - 1)))
+                                         .alias("restart"))
     seed_of = F.element_at(F.array(*[F.lit(s) for s in seeds]), F.col("restart") + 1)
     chosen = {r: [] for r in restarts}
     for step in range(k):
         if step == 0:
             weight = F.col("w").cast("double")
         else:
-            table = F.array(*[_centroid_literal(chosen[r]) for r in restarts])
-            d = _distances(zs, F.element_at(table, F.col("restart") + 1))
+            d = _distances(zs, F.element_at(_centroid_tables([chosen[r] for r in restarts]),
+                                            F.col("restart") + 1))
             dmin = F.array_min(d)
             weight = F.col("w").cast("double") * dmin * dmin
         u = _uniform(0, F.col("restart"), step, [seed_of, *[F.col(c) for c in std.columns]])
@@ -256,8 +294,9 @@ def fit_kmeans(scores: DataFrame, k: int = 5, restarts: int = 20, seed: int = 42
 
     Returns ``(Fit, Standardizer)``.
     """
-    std = std or Standardizer.fit(scores)
-    points = weighted_points(scores, std)
+    raw = score_points(scores)
+    std = std or Standardizer.from_points(raw)
+    points = weighted_points(raw, std)
     if count_distinct_points(points) < k:
         raise TooFewPointsError(f"fewer than {k} distinct score triples")
     seeds = [seed + i for i in range(restarts)]
@@ -266,15 +305,20 @@ def fit_kmeans(scores: DataFrame, k: int = 5, restarts: int = 20, seed: int = 42
     summary = [dict(restart=r, seed=seeds[r], cost=runs[r][2], iterations=runs[r][3]) for r in sorted(runs)]
     best = min(sorted(runs), key=lambda r: (runs[r][2], r))
     cents, sums, cost, iterations = runs[best]
-    return Fit(cents, sums, cost, iterations, best, seeds[best], summary), std
+    fit = Fit(cents, sums, cost, iterations, best, seeds[best], summary)
+    fit.points = points
+    return fit, std
 
 
-def lloyd_from(scores: DataFrame, initial: list, std: Standardizer, max_iter: int = 300) -> Fit:
-    """Deterministic Lloyd iterations from given z-space centroids."""
-    points = weighted_points(scores, std)
+def lloyd_from(points: DataFrame, initial: list, std: Standardizer, max_iter: int = 300) -> Fit:
+    """Deterministic Lloyd iterations from given z-space centroids over
+    :func:`score_points` output."""
+    points = weighted_points(points, std)
     runs = _lloyd(points, std, {0: list(initial)}, max_iter)
     cents, sums, cost, iterations = runs[0]
-    return Fit(cents, sums, cost, iterations)
+    fit = Fit(cents, sums, cost, iterations)
+    fit.points = points
+    return fit
 
 
 def rank_labels(centroids: list, present: list, labels=CLUSTER_LABELS,
@@ -309,7 +353,7 @@ def silhouette(points: DataFrame, centroids: list, k: int, base: int = 0) -> Dat
     """
     zs = [F.col(c) for c in Z_COLS]
     index, _ = nearest(zs, _centroid_literal(centroids))
-    assigned = points.select("w", *Z_COLS, index.alias("cluster"))
+    assigned = points.coalesce(1).select("w", *Z_COLS, index.alias("cluster"))
     rows = assigned.collect()  # distinct score triples: at most MAX_DISTINCT_POINTS
     sizes = [0] * k
     for row in rows:
@@ -317,9 +361,9 @@ def silhouette(points: DataFrame, centroids: list, k: int, base: int = 0) -> Dat
     present = [c for c in range(k) if sizes[c] > 0]
     if len(present) < 2:
         raise ValueError("silhouette needs at least two non-empty clusters")
-    table = F.array(*[F.struct(F.lit(float(r["r_z"])).alias("x"), F.lit(float(r["f_z"])).alias("y"),
-                               F.lit(float(r["m_z"])).alias("z"), F.lit(int(r["w"])).alias("w"),
-                               F.lit(int(r["cluster"])).alias("c")) for r in rows])
+    table = json_literal([{"x": float(r["r_z"]), "y": float(r["f_z"]), "z": float(r["m_z"]),
+                           "w": int(r["w"]), "c": int(r["cluster"])} for r in rows],
+                         "array<struct<x:double,y:double,z:double,w:bigint,c:int>>")
 
     def total_to(c):
         members = F.filter(table, lambda q: q["c"] == F.lit(c))

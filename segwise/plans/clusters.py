@@ -37,8 +37,9 @@ def _quantile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deterministic_clusters(spark: SparkSession, data_dir: str) -> DeterministicClusters:
     scores = _quantile_scores(spark, data_dir)
-    std = C.Standardizer.fit(scores)
-    fit = C.lloyd_from(scores, C.reference_centroids(std, K), std)
+    points = C.score_points(scores)
+    std = C.Standardizer.from_points(points)
+    fit = C.lloyd_from(points, C.reference_centroids(std, K), std)
     present = [c for c, s in enumerate(fit.sums) if s and s[0] > 0]
     return DeterministicClusters(scores, std, fit, C.rank_labels(fit.centroids, present))
 
@@ -94,7 +95,7 @@ def cluster_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean silhouette of the deterministic clustering."""
     dc = deterministic_clusters(spark, data_dir)
-    return C.silhouette(C.weighted_points(dc.scores, dc.std), dc.fit.centroids, K)
+    return C.silhouette(dc.fit.points, dc.fit.centroids, K)
 
 
 def summarize_clusters(segments: DataFrame) -> DataFrame:
@@ -135,9 +136,9 @@ def rules_vs_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics = S.materialize(metrics_table(spark, data_dir))
     edges = S.Edges.from_frame(S.quantile_edges(metrics))
     edges.check_distinct()
-    qscores = S.materialize(S.apply_edges(metrics, edges))
-    std = C.Standardizer.fit(qscores)
-    fit = C.lloyd_from(qscores, C.reference_centroids(std, K), std)
+    points = C.score_points(S.apply_edges(metrics, edges))
+    std = C.Standardizer.from_points(points)
+    fit = C.lloyd_from(points, C.reference_centroids(std, K), std)
     present = [c for c, s in enumerate(fit.sums) if s and s[0] > 0]
     labels = C.rank_labels(fit.centroids, present)
     ruled = with_rule_segments(S.ntile_scores(metrics))

@@ -126,7 +126,7 @@ def segment_scores(scores: DataFrame, actions: DataFrame, k: int = CL.K, restart
         *[f.name for f in SFILES.SCORES_SCHEMA.fields], "cluster", "segment", "action_en", "action_es")
     summary_input = assigned.select(F.col("recency").alias("recency_days"), "frequency",
                                     F.col("monetary").cast("decimal(38,2)").alias("monetary"), "segment")
-    sil = C.silhouette(C.weighted_points(ks.scores, ks.std), ks.fit.centroids, k)
+    sil = C.silhouette(ks.fit.points, ks.fit.centroids, k)
     return SegmentationRun(segments, CL.summarize_clusters(summary_input), sil, ks.fit)
 
 
