@@ -15,6 +15,7 @@ descending.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -64,6 +65,11 @@ def long_metrics(metrics: DataFrame, group_cols: list[str] = ()) -> DataFrame:
                           F.inline(F.array(*entries)))
 
 
+def json_constant(value, ddl: str) -> Column:
+    """A bounded nested constant as one JSON literal parsed by Spark."""
+    return F.from_json(F.lit(json.dumps(value)), ddl)
+
+
 def rank_metrics(metrics: DataFrame, group_cols: list[str] = (), group_count: int = 1) -> DataFrame:
     """Exact 0-based rank of every customer in each metric (best last)."""
     stacked = long_metrics(metrics.where(F.col("recency_days").isNotNull()), list(group_cols))
@@ -100,13 +106,12 @@ def _edge_positions(n: Column, j: int, tiles: int):
     return low, high, frac
 
 
-def quantile_edges(metrics: DataFrame, tiles: int = TILES) -> DataFrame:
-    """The ``tiles - 1`` inner quantile edges of each metric.
+def ranked_quantile_edges(metrics: DataFrame, tiles: int = TILES) -> DataFrame:
+    """Exact edges read from the full rank table (see :func:`rank_metrics`).
 
     Edge ``j`` lies at 0-based position ``p * (n - 1)`` with ``p = j / tiles`` of
     the ascending values and interpolates linearly between the values at the
-    floor and ceiling positions.  Only those ranks are read back, so the
-    result is built from at most ``2 * (tiles - 1)`` rows per metric.
+    floor and ceiling positions.
     """
     ranked = rank_metrics(metrics)
     asc_rank = F.when(F.col("metric") == "recency_days", F.col("n") - 1 - F.col("rank")) \
@@ -131,6 +136,88 @@ def quantile_edges(metrics: DataFrame, tiles: int = TILES) -> DataFrame:
             .select("metric", F.col("edge").cast("int"), F.col("edge_value").cast("double")))
 
 
+def _stacked_values(metrics: DataFrame) -> DataFrame:
+    entries = [F.struct(F.lit(name).alias("metric"), F.col(column).cast("double").alias("value"))
+               for name, column, _, _ in METRICS]
+    return metrics.where(F.col("recency_days").isNotNull()).select(F.inline(F.array(*entries)))
+
+
+def _edge_value(low_v, high_v, rem: int, tiles: int) -> float:
+    return low_v + (high_v - low_v) * (float(rem) / float(tiles))
+
+
+def quantile_edges(metrics: DataFrame, tiles: int = TILES, accuracy: int = 100_000) -> DataFrame:
+    """The ``tiles - 1`` inner quantile edges of each metric, exactly.
+
+    Edge ``j`` lies at 0-based position ``p * (n - 1)``, ``p = j / tiles``, of the
+    ascending values and interpolates linearly between the values at the floor
+    and ceiling positions.  Two aggregation passes, no shuffle of rows:
+
+    1. a Greenwald-Khanna sketch (``percentile_approx``) brackets every needed
+       rank between two values, with rank error at most ``n / accuracy``;
+    2. per bracket, the exact count of smaller values and a histogram of the
+       values inside it, which holds at most about ``6 n / accuracy + 2``
+       distinct values.
+
+    The needed ranks are then read off on the driver.  If a bracket ever misses
+    its rank, the exact rank table is used instead.
+    """
+    spark = metrics.sparkSession
+    values = _stacked_values(metrics)
+    delta = 3.0 / accuracy
+    probes = sorted({min(1.0, max(0.0, j / tiles + d)) for j in range(1, tiles) for d in (-delta, delta)})
+    first = (values.groupBy("metric")
+             .agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("value", probes, accuracy).alias("q"))
+             .collect())  # one row per metric
+    brackets, counts = [], {}
+    for row in first:
+        counts[row["metric"]] = row["n"]
+        qs = dict(zip(probes, row["q"]))
+        for j in range(1, tiles):
+            lo_p, hi_p = max(0.0, j / tiles - delta), min(1.0, j / tiles + delta)
+            brackets.append((row["metric"], j, float(qs[lo_p]), float(qs[hi_p])))
+    if not brackets:
+        return spark.createDataFrame([], "metric string, edge int, edge_value double")
+    by_metric: dict = {}
+    for m, j, lo, hi in brackets:
+        by_metric.setdefault(m, []).append({"edge": j, "lo": lo, "hi": hi})
+    table = json_constant(by_metric, "map<string,array<struct<edge:int,lo:double,hi:double>>>")
+    hits = values.select("metric", "value", F.explode(F.element_at(table, F.col("metric"))).alias("b")) \
+        .where(F.col("value") <= F.col("b.hi"))
+    second = (hits.groupBy("metric", F.col("b.edge").alias("edge"),
+                           F.when(F.col("value") < F.col("b.lo"), F.lit(None)).otherwise(F.col("value")).alias("v"))
+              .agg(F.count(F.lit(1)).alias("c"))
+              .collect())  # per bracket: one 'below' row plus the distinct values inside it
+    below, inside = {}, {}
+    for row in second:
+        key = (row["metric"], row["edge"])
+        if row["v"] is None:
+            below[key] = row["c"]
+        else:
+            inside.setdefault(key, []).append((row["v"], row["c"]))
+    out = []
+    for metric, j, _, _ in brackets:
+        n = counts[metric]
+        scaled = j * (n - 1)
+        low_rank, rem = divmod(scaled, tiles)
+        high_rank = low_rank + (1 if rem else 0)
+        start = below.get((metric, j), 0)
+        hist = sorted(inside.get((metric, j), []))
+
+        def at(rank, start=start, hist=hist):
+            seen = start
+            for v, c in hist:
+                if rank < seen + c:
+                    return v
+                seen += c
+            return None
+
+        if low_rank < start or at(low_rank) is None or at(high_rank) is None:
+            return ranked_quantile_edges(metrics, tiles)
+        out.append((metric, j, _edge_value(at(low_rank), at(high_rank), rem, tiles)))
+    return spark.createDataFrame(out, "metric string, edge int, edge_value double")
+
+
 def approx_quantile_edges(metrics: DataFrame, tiles: int = TILES,
                           accuracy: int = 10_000) -> DataFrame:
     """Quantile edges from Greenwald-Khanna sketches (``percentile_approx``).
