@@ -293,3 +293,10 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     before, after = (dt.date.fromisoformat(d) for d in MIGRATION_DATES)
     segs = snapshot_segments(purchases(spark, data_dir), [before, after])
     return segment_moves(segs, before, after)
+
+
+def monthly_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves between rule segments from each month start to the next."""
+    from segwise.operators.snapshots import consecutive_moves, month_starts, snapshot_segments
+    dates = month_starts(SNAPSHOT_FIRST, SNAPSHOT_LAST)
+    return consecutive_moves(snapshot_segments(purchases(spark, data_dir), dates))

@@ -269,3 +269,8 @@ SELECT coalesce(a.segment, 'none') AS from_segment, b.segment AS to_segment, CAS
 FROM (SELECT * FROM sg WHERE as_of = DATE '2026-01-01') b
 LEFT JOIN (SELECT * FROM sg WHERE as_of = DATE '2025-07-01') a ON a.customer_id = b.customer_id
 GROUP BY 1, 2"""
+
+MONTHLY_SEGMENT_MIGRATION_SQL = f"""WITH {_snapshot_sql(_month_starts('2023-02-01', '2026-01-01'))},
+mv AS (SELECT as_of, lag(segment) OVER (PARTITION BY customer_id ORDER BY as_of) AS prev, segment FROM sg)
+SELECT as_of, coalesce(prev, 'none') AS from_segment, segment AS to_segment, CAST(count(*) AS BIGINT) AS customers
+FROM mv WHERE as_of > DATE '2023-02-01' GROUP BY 1, 2, 3"""

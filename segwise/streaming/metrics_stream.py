@@ -50,14 +50,21 @@ def running_metrics(stream: DataFrame) -> DataFrame:
 
 
 def start_metrics_stream(spark: SparkSession, source: DataFrame, table_base: str, checkpoint: str,
-                         available_now: bool = True):
-    """Start the streaming query; ``source`` is a streaming DataFrame of canonical purchases."""
+                         available_now: bool = True, compact_every: int = 50):
+    """Start the streaming query; ``source`` is a streaming DataFrame of canonical purchases.
+
+    Every ``compact_every`` batches the table is folded into one base version,
+    so reads touch a base plus at most that many batch folders.
+    """
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     log = CommitLog(spark, table_base)
+    schema = running_metrics(source).schema
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         log.write_batch(batch_id, {"metrics": batch})
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            compact_metrics_table(spark, table_base, schema)
 
     writer = (running_metrics(source).writeStream.outputMode("update")
               .foreachBatch(upsert).option("checkpointLocation", checkpoint))
@@ -65,15 +72,40 @@ def start_metrics_stream(spark: SparkSession, source: DataFrame, table_base: str
     return writer.start()
 
 
+def _latest_rows(spark: SparkSession, table_base: str, schema: StructType) -> DataFrame:
+    """Each customer's newest row: the latest compacted base plus later batches."""
+    log = CommitLog(spark, table_base)
+    bases = CommitLog(spark, f"{table_base.rstrip('/')}/_compacted").entries()
+    rows = log.read("metrics", schema)
+    if bases:
+        upto = bases[-1]["batch_id"]
+        base = (spark.read.schema(schema).parquet(bases[-1]["paths"]["metrics"])
+                .withColumn("batch_id", F.lit(upto).cast("bigint")))
+        rows = base.unionByName(rows.where(F.col("batch_id") > upto))
+    return rows.groupBy("customer_id").agg(
+        F.max_by(F.struct("frequency", "last_ts", "monetary"), "batch_id").alias("m"))
+
+
+def compact_metrics_table(spark: SparkSession, table_base: str, schema: StructType) -> bool:
+    """Fold every committed batch into a new base version (idempotent per batch id)."""
+    entries = CommitLog(spark, table_base).entries()
+    if not entries:
+        return False
+    upto = entries[-1]["batch_id"]
+    compacted = CommitLog(spark, f"{table_base.rstrip('/')}/_compacted")
+    if compacted.is_committed(upto):
+        return False
+    latest = _latest_rows(spark, table_base, schema).select("customer_id", "m.frequency", "m.last_ts", "m.monetary")
+    return compacted.write_batch(upto, {"metrics": latest.select(*[f.name for f in schema.fields])})
+
+
 def read_metrics_table(spark: SparkSession, table_base: str, as_of, schema: StructType) -> DataFrame:
     """Current metrics: each customer's row from its latest batch.
 
     ``schema`` is the schema of :func:`running_metrics` on the source.
     """
     value_type = schema["monetary"].dataType
-    rows = CommitLog(spark, table_base).read("metrics", schema)
-    latest = rows.groupBy("customer_id").agg(
-        F.max_by(F.struct("frequency", "last_ts", "monetary"), "batch_id").alias("m"))
+    latest = _latest_rows(spark, table_base, schema)
     return latest.select(
         "customer_id",
         calendar_days(as_of, F.col("m.last_ts")).alias("recency_days"),

@@ -35,6 +35,7 @@ CASES = [
     (rfm.segment_revenue_pareto, Q.SEGMENT_REVENUE_PARETO_SQL),
     (rfm.monthly_segment_snapshots, Q.MONTHLY_SEGMENT_SNAPSHOTS_SQL),
     (rfm.segment_migration, Q.SEGMENT_MIGRATION_SQL),
+    (rfm.monthly_segment_migration, Q.MONTHLY_SEGMENT_MIGRATION_SQL),
 ]
 
 

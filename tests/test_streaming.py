@@ -12,7 +12,8 @@ from segwise.plans import exports, rfm
 from segwise.sources.tables import purchase_transactions, read_table
 from segwise.streaming import file_streams as FS
 from segwise.streaming.incremental import MetricsStore, with_ingest_day
-from segwise.streaming.metrics_stream import read_metrics_table, running_metrics, start_metrics_stream
+from segwise.streaming.metrics_stream import (compact_metrics_table, read_metrics_table, running_metrics,
+                                               start_metrics_stream)
 from tests.conftest import assert_same_rows, scale_dir, spark_rows
 
 CUTOFF = dt.datetime(2024, 6, 1)
@@ -35,9 +36,11 @@ def test_metrics_stream_survives_restart(spark):
         start_metrics_stream(spark, purchase_transactions(stream), out, ckpt).awaitTermination()
         return running_metrics(purchase_transactions(stream)).schema
 
-    run()
-    _write_phase(raw.where(F.col("ingested_at") >= F.lit(CUTOFF)), src, 2)
     schema = run()
+    assert compact_metrics_table(spark, out, schema)
+    assert not compact_metrics_table(spark, out, schema)  # nothing new to fold
+    _write_phase(raw.where(F.col("ingested_at") >= F.lit(CUTOFF)), src, 2)
+    run()
     got = metrics_output(read_metrics_table(spark, out, rfm.AS_OF, schema))
     assert_same_rows(spark_rows(got), spark_rows(rfm.customer_metrics(spark, data_dir)))
 
