@@ -21,13 +21,13 @@ Only bounded summaries reach the driver: one moments row, at most
 
 from __future__ import annotations
 
-import json
 import math
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from segwise.functions.constants import json_constant
 from segwise.functions.rules import CLUSTER_LABELS
 from segwise.operators.scoring import materialize
 
@@ -115,21 +115,12 @@ def _distances(zs: list, centroids: Column) -> Column:
     return F.transform(_sq_distances(zs, centroids), F.sqrt)
 
 
-def json_literal(value, ddl: str) -> Column:
-    """A bounded nested constant as one literal, parsed (and constant-folded) by Spark.
-
-    One JSON string instead of hundreds of ``lit`` calls keeps plan building
-    cheap in the iterative loops; Python's float repr round-trips exactly.
-    """
-    return F.from_json(F.lit(json.dumps(value)), ddl)
-
-
-def _centroid_literal(centroids: list) -> Column:
-    return json_literal([[float(x) for x in c] for c in centroids], "array<array<double>>")
+def centroid_constant(centroids: list) -> Column:
+    return json_constant([[float(x) for x in c] for c in centroids], "array<array<double>>")
 
 
 def _centroid_tables(tables: list) -> Column:
-    return json_literal([[[float(x) for x in c] for c in t] for t in tables], "array<array<array<double>>>")
+    return json_constant([[[float(x) for x in c] for c in t] for t in tables], "array<array<array<double>>>")
 
 
 def nearest(zs: list, centroids: Column, tol: float = TIE_TOLERANCE):
@@ -144,7 +135,7 @@ def assign(df: DataFrame, centroids: list, zs: list | None = None, base: int = 0
            tol: float = TIE_TOLERANCE) -> DataFrame:
     """Add ``cluster`` (``base``-based), ``distance`` and ``sq_distance`` for fixed centroids."""
     zs = zs or [F.col(c) for c in Z_COLS]
-    table = _centroid_literal(centroids)
+    table = centroid_constant(centroids)
     index, dmin = nearest(zs, table, tol)
     return (df.withColumn("_idx", index)
             .withColumn("cluster", (F.col("_idx") + F.lit(base)).cast("int"))
@@ -352,7 +343,7 @@ def silhouette(points: DataFrame, centroids: list, k: int, base: int = 0) -> Dat
     Identical points count separately; a customer alone in its cluster scores 0.
     """
     zs = [F.col(c) for c in Z_COLS]
-    index, _ = nearest(zs, _centroid_literal(centroids))
+    index, _ = nearest(zs, centroid_constant(centroids))
     assigned = points.coalesce(1).select("w", *Z_COLS, index.alias("cluster"))
     rows = assigned.collect()  # distinct score triples: at most MAX_DISTINCT_POINTS
     sizes = [0] * k
@@ -361,7 +352,7 @@ def silhouette(points: DataFrame, centroids: list, k: int, base: int = 0) -> Dat
     present = [c for c in range(k) if sizes[c] > 0]
     if len(present) < 2:
         raise ValueError("silhouette needs at least two non-empty clusters")
-    table = json_literal([{"x": float(r["r_z"]), "y": float(r["f_z"]), "z": float(r["m_z"]),
+    table = json_constant([{"x": float(r["r_z"]), "y": float(r["f_z"]), "z": float(r["m_z"]),
                            "w": int(r["w"]), "c": int(r["cluster"])} for r in rows],
                          "array<struct<x:double,y:double,z:double,w:bigint,c:int>>")
 

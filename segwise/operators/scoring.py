@@ -15,12 +15,12 @@ descending.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from segwise.functions.constants import json_constant
 from segwise.functions.rules import rf_code
 from segwise.operators.ranking import ntile_bucket, rank_rows
 from segwise.session import shared_dir
@@ -65,11 +65,6 @@ def long_metrics(metrics: DataFrame, group_cols: list[str] = ()) -> DataFrame:
                           F.inline(F.array(*entries)))
 
 
-def json_constant(value, ddl: str) -> Column:
-    """A bounded nested constant as one JSON literal parsed by Spark."""
-    return F.from_json(F.lit(json.dumps(value)), ddl)
-
-
 def rank_metrics(metrics: DataFrame, group_cols: list[str] = (), group_count: int = 1) -> DataFrame:
     """Exact 0-based rank of every customer in each metric (best last)."""
     stacked = long_metrics(metrics.where(F.col("recency_days").isNotNull()), list(group_cols))

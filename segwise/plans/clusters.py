@@ -144,7 +144,7 @@ def rules_vs_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     ruled = with_rule_segments(S.ntile_scores(metrics))
     q = [edges.score(name, F.col(col), higher) for name, col, _, higher in S.METRICS]
     zs = [std.z(i, q[i]) for i in range(3)]
-    index, _ = C.nearest(zs, C._centroid_literal(fit.centroids))
+    index, _ = C.nearest(zs, C.centroid_constant(fit.centroids))
     named = ruled.select(F.col("segment").alias("rule_segment"),
                          F.element_at(C.label_map(labels), index).alias("cluster_segment"))
     return named.groupBy("rule_segment", "cluster_segment").agg(F.count(F.lit(1)).cast("bigint").alias("customers"))
@@ -178,7 +178,7 @@ def assign_segments(ks: KMeansSegments) -> DataFrame:
 def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best of 20 k-means++ fits: centroids, sizes and total cost."""
     ks = kmeans_segments(_quantile_scores(spark, data_dir))
-    coords = F.element_at(C._centroid_literal(ks.fit.centroids), F.col("cluster") + 1)
+    coords = F.element_at(C.centroid_constant(ks.fit.centroids), F.col("cluster") + 1)
     sizes = assign_segments(ks).groupBy("cluster").agg(F.count(F.lit(1)).cast("bigint").alias("customers"))
     return sizes.select("cluster", *[coords[i].alias(c) for i, c in enumerate(C.Z_COLS)], "customers",
                         F.lit(float(ks.fit.cost)).alias("cost"))

@@ -8,7 +8,6 @@ overwriting or deleting earlier ones.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,13 +26,16 @@ from segwise.sources.files import publish
 from segwise.sources.tables import read_table
 from segwise.session import shared_dir
 
-log = logging.getLogger(__name__)
-
-
 def output_base(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/outputs/{name}"
 
 
+def publish_reports(spark: SparkSession, name: str, reports: dict) -> dict:
+    """Publish each small report table below ``outputs/<name>/<report>``."""
+    base = output_base(spark, name)
+    return {key: publish(df, f"{base}/{key}") for key, df in reports.items()}
+
+
 def scores_file_columns(scores: DataFrame) -> DataFrame:
     """The nine columns of the scores file from composite quantile scores."""
     return scores.select(
@@ -70,9 +72,13 @@ def score_exports(lines: DataFrame, as_of: str = SCRIPT_AS_OF) -> ScoringRun:
 
 
 def run_scoring_job(spark: SparkSession, data_dir: str, publish_scores: bool = True) -> ScoringRun:
-    """Score the purchase exports and publish the scores file as one unit."""
+    """Score the purchase exports; publish the quarantine, the reports and the
+    scores file.  Nothing is published if scoring fails."""
     run = score_exports(read_table(spark, data_dir, "transaction_csv_lines"))
     if publish_scores:
+        publish_reports(spark, "rfm_scores_report", {
+            "quarantine": run.rejects, "profile": run.profile,
+            "statistics": run.statistics, "top_customers": run.top})
         run.path = SFILES.write_csv(run.scores, output_base(spark, "rfm_scores"), SFILES.SCORES_SCHEMA)
     return run
 
@@ -135,8 +141,8 @@ def kmeans_segmentation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     scoring = run_scoring_job(spark, data_dir)
     scores = SFILES.read_csv(spark, scoring.path, SFILES.SCORES_SCHEMA)
     run = segment_scores(scores, read_table(spark, data_dir, "segment_actions"))
+    publish_reports(spark, "customer_segments_report", {"silhouette": run.silhouette, "summary": run.summary})
     run.path = SFILES.write_csv(run.segments, output_base(spark, "customer_segments"), SFILES.SEGMENTS_SCHEMA)
-    log.info("silhouette %s", run.silhouette.first())
     return SFILES.read_csv(spark, run.path, SFILES.SEGMENTS_SCHEMA)
 
 
@@ -162,7 +168,7 @@ def end_to_end(spark: SparkSession, data_dir: str) -> SegmentationRun:
     composite = S.with_composite(S.quantile_scores(metrics))
     run = segment_scores(scores_file_columns(composite), read_table(spark, data_dir, "segment_actions"))
     run.path = publish(run.segments, output_base(spark, "end_to_end_segments"))
-    log.info("silhouette %s", run.silhouette.first())
+    publish_reports(spark, "end_to_end_report", {"silhouette": run.silhouette, "summary": run.summary})
     return run
 
 

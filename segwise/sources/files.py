@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 COMMITS = "_commits"
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """Hadoop file system and path object for ``path`` (any scheme Spark can write)."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
@@ -31,7 +32,7 @@ def _new_run_path(base: str) -> str:
 def _commit(spark: SparkSession, base: str, run_path: str) -> None:
     jvm = spark.sparkContext._jvm
     name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    fs, tmp = _fs(spark, f"{base.rstrip('/')}/{COMMITS}/.{name}.tmp")
+    fs, tmp = filesystem(spark, f"{base.rstrip('/')}/{COMMITS}/.{name}.tmp")
     stream = fs.create(tmp, False)
     stream.write(bytearray(run_path.encode("utf-8")))
     stream.close()
@@ -41,14 +42,14 @@ def _commit(spark: SparkSession, base: str, run_path: str) -> None:
 
 def current_run(spark: SparkSession, base: str) -> str | None:
     """Folder of the newest committed run below ``base``, or None."""
-    fs, commits = _fs(spark, f"{base.rstrip('/')}/{COMMITS}")
+    fs, commits = filesystem(spark, f"{base.rstrip('/')}/{COMMITS}")
     if not fs.exists(commits):
         return None
     names = sorted(s.getPath().getName() for s in fs.listStatus(commits)
                    if not s.getPath().getName().startswith("."))
     if not names:
         return None
-    fs2, latest = _fs(spark, f"{base.rstrip('/')}/{COMMITS}/{names[-1]}")
+    fs2, latest = filesystem(spark, f"{base.rstrip('/')}/{COMMITS}/{names[-1]}")
     stream = fs2.open(latest)
     reader = spark.sparkContext._jvm.java.io.BufferedReader(
         spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))

@@ -15,7 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from segwise.sources.files import _fs
+from segwise.sources.files import filesystem
 
 
 def _write_new_file(spark: SparkSession, path: str, text: str) -> bool:
@@ -23,7 +23,7 @@ def _write_new_file(spark: SparkSession, path: str, text: str) -> bool:
 
     Returns False (and leaves the existing file) if ``path`` already exists.
     """
-    fs, final = _fs(spark, path)
+    fs, final = filesystem(spark, path)
     if fs.exists(final):
         return False
     jvm = spark.sparkContext._jvm
@@ -46,7 +46,7 @@ class CommitLog:
         return f"{self.base}/_commits/{batch_id:020d}.json"
 
     def is_committed(self, batch_id: int) -> bool:
-        fs, path = _fs(self.spark, self._marker(batch_id))
+        fs, path = filesystem(self.spark, self._marker(batch_id))
         return bool(fs.exists(path))
 
     def new_folder(self, name: str) -> str:
@@ -58,14 +58,14 @@ class CommitLog:
 
     def entries(self) -> list:
         """All commit records, in batch order (one small JSON file each)."""
-        fs, folder = _fs(self.spark, f"{self.base}/_commits")
+        fs, folder = filesystem(self.spark, f"{self.base}/_commits")
         if not fs.exists(folder):
             return []
         names = sorted(s.getPath().getName() for s in fs.listStatus(folder)
                        if s.getPath().getName().endswith(".json") and not s.getPath().getName().startswith("."))
         out = []
         for name in names:
-            fs2, p = _fs(self.spark, f"{self.base}/_commits/{name}")
+            fs2, p = filesystem(self.spark, f"{self.base}/_commits/{name}")
             stream = fs2.open(p)
             reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
                 self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
