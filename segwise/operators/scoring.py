@@ -27,6 +27,9 @@ from segwise.session import shared_dir
 
 TILES = 5
 EDGE_COUNT = TILES - 1
+# Most distinct in-bracket values pulled to the driver; beyond it the exact
+# edges come from the distributed rank table instead.
+MAX_BRACKET_ROWS = 200_000
 
 # (metric name in long form, metrics column, score column, higher value is better)
 METRICS = [
@@ -182,7 +185,10 @@ def quantile_edges(metrics: DataFrame, tiles: int = TILES, accuracy: int = 100_0
     second = (hits.groupBy("metric", F.col("b.edge").alias("edge"),
                            F.when(F.col("value") < F.col("b.lo"), F.lit(None)).otherwise(F.col("value")).alias("v"))
               .agg(F.count(F.lit(1)).alias("c"))
+              .limit(MAX_BRACKET_ROWS + 1)
               .collect())  # per bracket: one 'below' row plus the distinct values inside it
+    if len(second) > MAX_BRACKET_ROWS:
+        return ranked_quantile_edges(metrics, tiles)
     below, inside = {}, {}
     for row in second:
         key = (row["metric"], row["edge"])

@@ -49,8 +49,12 @@ class CommitLog:
         fs, path = filesystem(self.spark, self._marker(batch_id))
         return bool(fs.exists(path))
 
-    def new_folder(self, name: str) -> str:
-        return f"{self.base}/data/{name}-{uuid.uuid4().hex[:12]}"
+    def new_folder(self, name: str, batch_id: int | None = None) -> str:
+        """A fresh folder for one attempt at writing ``name`` (of one batch)."""
+        attempt = f"attempt=a{uuid.uuid4().hex[:12]}"
+        if batch_id is None:
+            return f"{self.base}/data/{name}/{attempt}"
+        return f"{self.base}/data/{name}/batch_id={batch_id}/{attempt}"
 
     def commit(self, batch_id: int, info: dict) -> bool:
         """Record a finished batch; False if it was committed before."""
@@ -81,20 +85,24 @@ class CommitLog:
             return False
         paths = {}
         for name, df in outputs.items():
-            path = self.new_folder(f"{name}-batch{batch_id}")
+            path = self.new_folder(name, batch_id)
             df.write.parquet(path)
             paths[name] = path
         return self.commit(batch_id, {"paths": paths})
 
     def read(self, name: str, schema) -> DataFrame:
-        """Union of the committed folders of output ``name`` (with its batch id)."""
+        """Rows of the committed folders of output ``name``, with their ``batch_id``.
+
+        All committed folders are read in one scan; the batch id comes from
+        the ``batch_id=`` folder level, and uncommitted attempts are never listed.
+        """
         from pyspark.sql import functions as F
-        frames = [self.spark.read.schema(schema).parquet(e["paths"][name])
-                  .withColumn("batch_id", F.lit(e["batch_id"]).cast("bigint"))
-                  for e in self.entries() if name in e.get("paths", {})]
-        if not frames:
+        from pyspark.sql.types import LongType, StringType, StructField, StructType
+        paths = [e["paths"][name] for e in self.entries() if name in e.get("paths", {})]
+        if not paths:
             return self.spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("bigint"))
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        full = StructType(list(schema.fields) + [StructField("batch_id", LongType()),
+                                                  StructField("attempt", StringType())])
+        rows = (self.spark.read.schema(full).option("basePath", f"{self.base}/data/{name}")
+                .parquet(*paths))
+        return rows.drop("attempt")

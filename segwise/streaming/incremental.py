@@ -80,12 +80,12 @@ class MetricsStore:
             F.when(F.col("monetary").isNull() & F.col("d_value").isNull(), F.lit(None).cast(self.value_type))
             .otherwise(F.coalesce("monetary", zero) + F.coalesce("d_value", zero)).cast(self.value_type)
             .alias("monetary"))
-        metrics_path = self.log.new_folder("metrics")
-        orders_path = self.log.new_folder("orders")
+        step = len(self._entries())
+        metrics_path = self.log.new_folder("metrics", step)
+        orders_path = self.log.new_folder("orders", step)
         merged.write.parquet(metrics_path)
         pairs.write.parquet(orders_path)
-        return self.log.commit(len(self._entries()), {"days": todo, "metrics": metrics_path,
-                                                       "orders": orders_path})
+        return self.log.commit(step, {"days": todo, "metrics": metrics_path, "orders": orders_path})
 
     def read(self, as_of) -> DataFrame:
         metrics, _ = self._state()
