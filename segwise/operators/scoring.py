@@ -7,10 +7,12 @@ Two scorers:
 * value-based (``quantile_scores``): bins cut at the interpolated 20/40/60/80%
   quantiles, right-closed, so equal values always share a score.
 
-Both read exact ranks from :func:`segwise.operators.ranking.rank_rows`; the
-quantile edges are the values at the ranks around ``p * (n - 1)``, so no task
-ever holds all values of a metric.  5 is always best: recency is ranked
-descending.
+Equal-count scores read exact ranks from
+:func:`segwise.operators.ranking.rank_rows`.  Quantile edges need only the
+values at the ranks around ``p * (n - 1)``; a sketch brackets those ranks and a
+second aggregation reads the exact values inside the brackets, so no task ever
+holds all values of a metric and no rows are shuffled.  5 is always best:
+recency is ranked descending.
 """
 
 from __future__ import annotations
@@ -26,7 +28,6 @@ from segwise.operators.ranking import ntile_bucket, rank_rows
 from segwise.session import shared_dir
 
 TILES = 5
-EDGE_COUNT = TILES - 1
 # Most distinct in-bracket values pulled to the driver; beyond it the exact
 # edges come from the distributed rank table instead.
 MAX_BRACKET_ROWS = 200_000
