@@ -59,12 +59,12 @@ class ScoringRun:
 
 def score_exports(lines: DataFrame, as_of: str = SCRIPT_AS_OF) -> ScoringRun:
     """Typed export rows -> metrics (elapsed days) -> quantile scores."""
-    typed = S.materialize(TF.parse_transaction_files(lines))
+    typed, rejects = TF.parse_with_quarantine(lines, S.materialize)
     metrics = M.customer_metrics(TF.as_purchases(typed), as_of, day_count="elapsed", drop_undated=True)
     composite = S.materialize(S.with_composite(S.quantile_scores(metrics)))
     return ScoringRun(
         scores=scores_file_columns(composite),
-        rejects=TF.transaction_file_rejects(lines),
+        rejects=rejects,
         profile=M.transaction_profile(typed),
         statistics=Y.score_statistics(composite),
         top=Y.top_customers(composite),

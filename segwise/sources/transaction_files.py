@@ -69,6 +69,11 @@ def _blank_to_null(col):
 def parse_transaction_files(lines: DataFrame) -> DataFrame:
     """Typed purchase rows of the accepted records of complete files."""
     _, checked = _checked(lines)
+    return _typed(checked)
+
+
+def _typed(checked: DataFrame) -> DataFrame:
+    """Typed rows of the records that passed every check."""
 
     def field(name):
         return F.try_element_at(F.col("fields"), F.col(f"_p_{name}"))
@@ -89,6 +94,23 @@ def parse_transaction_files(lines: DataFrame) -> DataFrame:
 def transaction_file_rejects(lines: DataFrame) -> DataFrame:
     """Quarantine: one row per rejected record, plus one per incomplete header."""
     headers, checked = _checked(lines)
+    return _rejects(headers, checked)
+
+
+def parse_with_quarantine(lines: DataFrame, materialize=None):
+    """``(typed rows, quarantine)`` from one parse of the lines.
+
+    ``materialize`` (for example a reliable checkpoint) is applied to the
+    checked records so both outputs reuse one pass over the lines.
+    """
+    headers, checked = _checked(lines)
+    if materialize is not None:
+        checked = materialize(checked)
+    return _typed(checked), _rejects(headers, checked)
+
+
+def _rejects(headers: DataFrame, checked: DataFrame) -> DataFrame:
+    """Rejected records with their first failing reason, plus incomplete headers."""
     bad_records = checked.where(F.col("reason").isNotNull()).select(
         F.col("file_id").cast("bigint"), F.col("line_no").cast("int"), "reason",
         F.col("raw").alias("line"))
