@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from segwise.operators import reports as R
 from segwise.operators.quality import quality_report
 from segwise.operators.segments import ActionCatalog
+from segwise.plans.outputs import publish_reports
 from segwise.sources import segment_files as SF
 from segwise.sources import transaction_files as TF
 from segwise.sources.tables import read_table
@@ -86,9 +87,14 @@ def run_segment_report(lines: DataFrame, actions: DataFrame, segment_filter: str
 
 
 def segment_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-file segment report of every valid export."""
-    return run_segment_report(read_table(spark, data_dir, SEGMENT_LINES),
-                              read_table(spark, data_dir, ACTIONS)).report
+    """Per-file segment report of every valid export.
+
+    The validation list (with the reason each rejected file was refused) and
+    the per-file totals are published next to the report.
+    """
+    run = run_segment_report(read_table(spark, data_dir, SEGMENT_LINES), read_table(spark, data_dir, ACTIONS))
+    publish_reports(spark, "segment_report", {"validation": run.validation, "totals": run.totals})
+    return run.report
 
 
 def segment_report_filtered(spark: SparkSession, data_dir: str) -> DataFrame:

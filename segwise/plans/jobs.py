@@ -19,22 +19,12 @@ from segwise.operators import scoring as S
 from segwise.operators import summaries as Y
 from segwise.operators.segments import ActionCatalog, with_bilingual_actions, with_rule_segments
 from segwise.plans import clusters as CL
+from segwise.plans.outputs import output_base, publish_reports
 from segwise.plans.rfm import AS_OF, SCRIPT_AS_OF, metrics_table
 from segwise.sources import score_files as SFILES
 from segwise.sources import transaction_files as TF
 from segwise.sources.files import publish
 from segwise.sources.tables import read_table
-from segwise.session import shared_dir
-
-def output_base(spark: SparkSession, name: str) -> str:
-    return f"{shared_dir(spark).rstrip('/')}/outputs/{name}"
-
-
-def publish_reports(spark: SparkSession, name: str, reports: dict) -> dict:
-    """Publish each small report table below ``outputs/<name>/<report>``."""
-    base = output_base(spark, name)
-    return {key: publish(df, f"{base}/{key}") for key, df in reports.items()}
-
 
 def scores_file_columns(scores: DataFrame) -> DataFrame:
     """The nine columns of the scores file from composite quantile scores."""

@@ -6,6 +6,8 @@ Each public function takes ``(spark, data_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from segwise.operators import metrics as M
 from segwise.operators import scoring as S
 from segwise.operators import summaries as Y
 from segwise.operators.segments import ActionCatalog, with_rule_segments
+from segwise.operators.snapshots import (consecutive_moves, month_starts, segment_moves, segment_sizes,
+                                         snapshot_segments)
 from segwise.sources import tables as T
 from segwise.sources.files import publish
 from segwise.session import shared_dir
@@ -281,15 +285,12 @@ MIGRATION_DATES = ("2025-07-01", "2026-01-01")
 
 def monthly_segment_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule segment sizes and revenue at each month start."""
-    from segwise.operators.snapshots import month_starts, segment_sizes, snapshot_segments
     dates = month_starts(SNAPSHOT_FIRST, SNAPSHOT_LAST)
     return segment_sizes(snapshot_segments(purchases(spark, data_dir), dates))
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moves between rule segments from mid-2025 to the start of 2026."""
-    import datetime as dt
-    from segwise.operators.snapshots import segment_moves, snapshot_segments
     before, after = (dt.date.fromisoformat(d) for d in MIGRATION_DATES)
     segs = snapshot_segments(purchases(spark, data_dir), [before, after])
     return segment_moves(segs, before, after)
@@ -297,6 +298,5 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moves between rule segments from each month start to the next."""
-    from segwise.operators.snapshots import consecutive_moves, month_starts, snapshot_segments
     dates = month_starts(SNAPSHOT_FIRST, SNAPSHOT_LAST)
     return consecutive_moves(snapshot_segments(purchases(spark, data_dir), dates))

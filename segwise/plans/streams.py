@@ -8,7 +8,6 @@ folder, then returns the maintained result as a batch DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from segwise.operators.metrics import metrics_output
 from segwise.plans.rfm import AS_OF

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from segwise.operators.scoring import DuplicateEdgesError
 from segwise.plans import jobs, jobs_sql
-from segwise.sources import score_files as SFILES
 from segwise.sources import segment_files as SF
 from segwise.sources.files import current_run, publish, read_current
 from tests.conftest import assert_same_rows, duck_for, scale_dir, spark_rows
