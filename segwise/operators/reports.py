@@ -25,6 +25,18 @@ def _exact(col: str) -> Column:
     return F.col(col).try_cast(_EXACT)
 
 
+def _sum_parts(col: str, name: str) -> list:
+    """Exact decimal sum of the values that fit ``decimal(38,10)``, plus a
+    double sum of any that do not, so no value is ever dropped."""
+    exact = _exact(col)
+    return [F.sum(exact).alias(f"{name}_d"),
+            F.sum(F.when(exact.isNull() & F.col(col).isNotNull(), F.col(col))).alias(f"{name}_x")]
+
+
+def _joined(name: str) -> Column:
+    return F.coalesce(F.col(f"{name}_d").cast("double"), F.lit(0.0)) + F.coalesce(F.col(f"{name}_x"), F.lit(0.0))
+
+
 def matches_label(segment: Column, name: str) -> Column:
     """Label equals ``name`` ignoring case; an empty name matches every row."""
     if not name:
@@ -55,16 +67,18 @@ def segment_report(records: DataFrame, catalog: ActionCatalog, by_file: bool = T
     rows = filter_segment(records, segment_filter)
     grouped = rows.groupBy(*keys, "segment").agg(
         F.count(F.lit(1)).alias("customers"),
-        F.sum(_exact("monetary")).alias("_rev"),
-        F.sum(_exact("recency")).alias("_rec"),
-        F.sum(_exact("frequency")).alias("_freq"),
+        *_sum_parts("monetary", "_rev"), *_sum_parts("recency", "_rec"), *_sum_parts("frequency", "_freq"),
     )
     scope = Window.partitionBy(*keys)
+    grouped = grouped.withColumn(
+        "_total", F.coalesce(F.sum("_rev_d").over(scope).cast("double"), F.lit(0.0))
+        + F.coalesce(F.sum("_rev_x").over(scope), F.lit(0.0))) \
+        .select("*", *[_joined(n).alias(n) for n in ("_rev", "_rec", "_freq")])
     fixed = F.array_position(F.array(*[F.lit(x) for x in REPORT_ORDER]), F.col("segment"))
     order = Window.partitionBy(*keys).orderBy(
         F.when(fixed > 0, fixed).otherwise(F.lit(len(REPORT_ORDER) + 1)),
         F.desc("_rev"), F.asc("segment"))
-    total_rev = F.sum("_rev").over(scope)
+    total_rev = F.col("_total")
     count = F.col("customers").cast("double")
     action = F.coalesce(catalog.english(F.col("segment")), F.lit(NO_ACTION))
     return grouped.select(
@@ -73,23 +87,24 @@ def segment_report(records: DataFrame, catalog: ActionCatalog, by_file: bool = T
         F.row_number().over(order).cast("int").alias("position"),
         F.col("customers").cast("bigint"),
         (F.lit(100.0) * count / F.sum("customers").over(scope).cast("double")).alias("pct_customers"),
-        F.col("_rev").cast("double").alias("revenue"),
-        F.when(total_rev != 0, F.lit(100.0) * F.col("_rev").cast("double") / total_rev.cast("double"))
-        .alias("pct_revenue"),
-        (F.col("_rec").cast("double") / count).alias("avg_recency"),
-        (F.col("_freq").cast("double") / count).alias("avg_frequency"),
-        (F.col("_rev").cast("double") / count).alias("avg_monetary"),
+        F.col("_rev").alias("revenue"),
+        F.when(total_rev != 0, F.lit(100.0) * F.col("_rev") / total_rev).alias("pct_revenue"),
+        (F.col("_rec") / count).alias("avg_recency"),
+        (F.col("_freq") / count).alias("avg_frequency"),
+        (F.col("_rev") / count).alias("avg_monetary"),
         action.alias("action"),
     )
 
 
 def report_totals(records: DataFrame) -> DataFrame:
     """Per file: rows, distinct labels (case-sensitive, empty included), revenue to 2 places."""
-    return records.groupBy("file_id").agg(
+    grouped = records.groupBy("file_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("customers"),
         F.count_distinct("segment").cast("bigint").alias("segments"),
-        F.round(F.sum(_exact("monetary")), 2).cast("double").alias("total_revenue"),
-    )
+        *_sum_parts("monetary", "_rev"))
+    rounded = (F.coalesce(F.round(F.col("_rev_d"), 2).cast("double"), F.lit(0.0))
+               + F.coalesce(F.round(F.col("_rev_x"), 2), F.lit(0.0)))
+    return grouped.select("file_id", "customers", "segments", rounded.alias("total_revenue"))
 
 
 def with_file_actions(records: DataFrame, catalog: ActionCatalog) -> DataFrame:

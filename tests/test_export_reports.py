@@ -55,3 +55,16 @@ def test_report_order_and_filter(spark):
     assert abs(sum(r["pct_customers"] for r in filtered) - 100.0) < 1e-9
     zero = recs.withColumn("monetary", recs.monetary * 0)
     assert all(r["pct_revenue"] is None for r in R.segment_report(zero, catalog).collect())
+
+
+def test_huge_amounts_are_kept(spark):
+    from segwise.operators import reports as R
+    from segwise.operators.segments import ActionCatalog
+    actions = spark.createDataFrame([], "action_set string, segment string, action_en string, action_es string")
+    # Made-up record whose amount has more digits than any decimal holds.
+    recs = spark.createDataFrame([(1, 2, None, "VIP", 1.0, 1.0, 1e40), (1, 3, None, "VIP", 1.0, 1.0, 5.0)],
+                                 "file_id bigint, line_no int, customer_id string, segment string, "
+                                 "recency double, frequency double, monetary double")
+    row = R.segment_report(recs, ActionCatalog.load(actions, "report")).first()
+    assert row["revenue"] == 1e40 + 5.0 and row["pct_revenue"] == 100.0
+    assert R.report_totals(recs).first()["total_revenue"] == 1e40 + 5.0
