@@ -20,14 +20,23 @@ def _as_date(value) -> Column:
     return F.lit(value)
 
 
-def _as_timestamp(value) -> Column:
-    if isinstance(value, Column):
-        return value.cast("timestamp_ntz")
+def ntz_constant(value) -> Column:
+    """A ``timestamp_ntz`` constant from a date, datetime or ISO string.
+
+    Built from text, so neither the Python process's nor the session's time
+    zone can shift the wall-clock value.
+    """
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
     if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
         value = dt.datetime(value.year, value.month, value.day)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def _as_timestamp(value) -> Column:
+    if isinstance(value, Column):
+        return value.cast("timestamp_ntz")
+    return ntz_constant(value)
 
 
 def calendar_days(as_of, ts: Column) -> Column:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segwise.functions.days import ntz_constant
+
 DAY_MICROS = 86_400_000_000
 
 
@@ -18,8 +18,8 @@ def quality_report(raw: DataFrame, as_of: str = "2026-01-01",
     rows minus distinct ``line_id`` values.  A null value fails only its own
     null check.
     """
-    as_of_ts = F.lit(dt.datetime.fromisoformat(as_of)).cast("timestamp_ntz")
-    floor_ts = F.lit(dt.datetime.fromisoformat(floor_date)).cast("timestamp_ntz")
+    as_of_ts = ntz_constant(as_of)
+    floor_ts = ntz_constant(floor_date)
     ts, value = F.col("purchase_date"), F.col("order_value")
     late = F.timestamp_diff("MICROSECOND", ts, F.col("ingested_at")) > F.lit(DAY_MICROS)
 

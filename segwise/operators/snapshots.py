@@ -22,6 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from segwise.functions.days import ntz_constant
 from segwise.operators import scoring as S
 from segwise.operators.segments import with_rule_segments
 
@@ -44,7 +45,7 @@ def snapshot_metrics(tx: DataFrame, as_of_dates: list) -> DataFrame:
     rows with a customer and a purchase time before the as-of date count.
     """
     dates = sorted(as_of_dates)
-    bounds = F.array(*[F.lit(dt.datetime(d.year, d.month, d.day)).cast("timestamp_ntz") for d in dates])
+    bounds = F.array(*[ntz_constant(d) for d in dates])
     first_snapshot = F.size(F.filter(bounds, lambda b: b <= F.col("purchase_ts"))) + 1
     tagged = (tx.where(F.col("customer_id").isNotNull() & F.col("purchase_ts").isNotNull())
               .withColumn("j", first_snapshot.cast("int"))

@@ -26,6 +26,7 @@ from segwise.sources import transaction_files as TF
 from segwise.sources.files import publish
 from segwise.sources.tables import read_table
 
+
 def scores_file_columns(scores: DataFrame) -> DataFrame:
     """The nine columns of the scores file from composite quantile scores."""
     return scores.select(
