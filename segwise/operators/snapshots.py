@@ -94,17 +94,24 @@ def segment_sizes(segments: DataFrame) -> DataFrame:
                  F.sum("monetary").cast("double").alias("revenue")))
 
 
-def segment_moves(segments: DataFrame, before, after) -> DataFrame:
-    """Customers per (from_segment, to_segment) between two snapshot dates.
+def customer_moves(segments: DataFrame, before, after) -> DataFrame:
+    """Per customer present at ``after``: its segment then and at ``before``
+    ('none' if absent), with its metrics at ``after``.
 
-    One aggregation by customer puts both snapshots side by side, so the two
-    snapshots are never joined; customers absent from the first come from 'none'.
+    One aggregation by customer puts both snapshots side by side.
     """
+    at = F.col("as_of") == F.lit(after)
     pair = segments.where(F.col("as_of").isin(before, after)).groupBy("customer_id").agg(
         F.max(F.when(F.col("as_of") == F.lit(before), F.col("segment"))).alias("from_segment"),
-        F.max(F.when(F.col("as_of") == F.lit(after), F.col("segment"))).alias("to_segment"))
-    return (pair.where(F.col("to_segment").isNotNull())
-            .select(F.coalesce("from_segment", F.lit("none")).alias("from_segment"), "to_segment")
+        F.max(F.when(at, F.col("segment"))).alias("to_segment"),
+        *[F.max(F.when(at, F.col(c))).alias(c) for c in ("recency_days", "frequency", "monetary")])
+    return pair.where(F.col("to_segment").isNotNull()).withColumn(
+        "from_segment", F.coalesce("from_segment", F.lit("none")))
+
+
+def segment_moves(segments: DataFrame, before, after) -> DataFrame:
+    """Customers per (from_segment, to_segment) between two snapshot dates."""
+    return (customer_moves(segments, before, after)
             .groupBy("from_segment", "to_segment")
             .agg(F.count(F.lit(1)).cast("bigint").alias("customers")))
 

@@ -16,8 +16,8 @@ from segwise.operators import metrics as M
 from segwise.operators import scoring as S
 from segwise.operators import summaries as Y
 from segwise.operators.segments import ActionCatalog, with_rule_segments
-from segwise.operators.snapshots import (consecutive_moves, month_starts, segment_moves, segment_sizes,
-                                         snapshot_segments)
+from segwise.operators.snapshots import (consecutive_moves, customer_moves, month_starts, segment_moves,
+                                         segment_sizes, snapshot_segments)
 from segwise.sources import tables as T
 from segwise.sources.files import publish
 from segwise.session import shared_dir
@@ -300,3 +300,34 @@ def monthly_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moves between rule segments from each month start to the next."""
     dates = month_starts(SNAPSHOT_FIRST, SNAPSHOT_LAST)
     return consecutive_moves(snapshot_segments(purchases(spark, data_dir), dates))
+
+
+# Segments a customer falls from and into to become a win-back target.
+WIN_BACK_FROM = ("Champions", "Loyal")
+WIN_BACK_TO = ("At Risk", "Lost")
+
+
+def segment_action_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign plan: each rule segment's size, revenue, shares and action."""
+    raw = T.read_table(spark, data_dir, PURCHASES)
+    actions = T.read_table(spark, data_dir, "segment_actions")
+    tx = T.as_transactions(raw, "customer_id", "order_id", "purchase_date", "order_value")
+    catalog = ActionCatalog.load(actions, "rules")
+    dist = Y.segment_distribution(with_rule_segments(S.ntile_scores(M.customer_metrics(tx, AS_OF))))
+    return dist.select("segment", "customers", "pct_customers", "total_revenue", "pct_revenue",
+                       catalog.english(F.col("segment")).alias("action_en"),
+                       catalog.spanish(F.col("segment")).alias("action_es"))
+
+
+def win_back_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who fell from Champions or Loyal to At Risk or Lost between
+    mid-2025 and the start of 2026, with their metrics and win-back action."""
+    before, after = (dt.date.fromisoformat(d) for d in MIGRATION_DATES)
+    catalog = ActionCatalog.load(T.read_table(spark, data_dir, "segment_actions"), "rules")
+    moves = customer_moves(snapshot_segments(purchases(spark, data_dir), [before, after]), before, after)
+    fallen = moves.where(F.col("from_segment").isin(*WIN_BACK_FROM) & F.col("to_segment").isin(*WIN_BACK_TO))
+    return fallen.select(
+        "customer_id", "from_segment", "to_segment", F.col("recency_days").cast("bigint"),
+        F.col("frequency").cast("bigint"), F.col("monetary").cast("double"),
+        catalog.english(F.col("to_segment")).alias("action_en"),
+        catalog.spanish(F.col("to_segment")).alias("action_es"))

@@ -274,3 +274,18 @@ MONTHLY_SEGMENT_MIGRATION_SQL = f"""WITH {_snapshot_sql(_month_starts('2023-02-0
 mv AS (SELECT as_of, lag(segment) OVER (PARTITION BY customer_id ORDER BY as_of) AS prev, segment FROM sg)
 SELECT as_of, coalesce(prev, 'none') AS from_segment, segment AS to_segment, CAST(count(*) AS BIGINT) AS customers
 FROM mv WHERE as_of > DATE '2023-02-01' GROUP BY 1, 2, 3"""
+
+SEGMENT_ACTION_PLAN_SQL = f"""WITH {_metrics_cte()}, {NTILE_CTE},
+x AS (SELECT *, {RULE_CASE} AS segment FROM s),
+d AS ({_distribution('x')})
+SELECT d.segment, d.customers, d.pct_customers, d.total_revenue, d.pct_revenue, a.action_en, a.action_es
+FROM d LEFT JOIN (SELECT * FROM segment_actions WHERE action_set = 'rules') a ON a.segment = d.segment"""
+
+WIN_BACK_TARGETS_SQL = f"""WITH {_snapshot_sql(['2025-07-01', '2026-01-01'])},
+b AS (SELECT * FROM sg WHERE as_of = DATE '2026-01-01'),
+a AS (SELECT * FROM sg WHERE as_of = DATE '2025-07-01')
+SELECT b.customer_id, a.segment AS from_segment, b.segment AS to_segment, b.recency_days, b.frequency,
+       CAST(b.monetary AS DOUBLE) AS monetary, r.action_en, r.action_es
+FROM b JOIN a ON a.customer_id = b.customer_id
+LEFT JOIN (SELECT * FROM segment_actions WHERE action_set = 'rules') r ON r.segment = b.segment
+WHERE a.segment IN ('Champions', 'Loyal') AND b.segment IN ('At Risk', 'Lost')"""

@@ -36,6 +36,8 @@ CASES = [
     (rfm.monthly_segment_snapshots, Q.MONTHLY_SEGMENT_SNAPSHOTS_SQL),
     (rfm.segment_migration, Q.SEGMENT_MIGRATION_SQL),
     (rfm.monthly_segment_migration, Q.MONTHLY_SEGMENT_MIGRATION_SQL),
+    (rfm.segment_action_plan, Q.SEGMENT_ACTION_PLAN_SQL),
+    (rfm.win_back_targets, Q.WIN_BACK_TARGETS_SQL),
 ]
 
 
