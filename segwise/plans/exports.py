@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from segwise.operators import reports as R
 from segwise.operators.quality import quality_report
+from segwise.operators.scoring import materialize
 from segwise.operators.segments import ActionCatalog
 from segwise.plans.outputs import publish_reports
 from segwise.sources import segment_files as SF
@@ -74,13 +75,23 @@ class SegmentReport:
 
 
 def run_segment_report(lines: DataFrame, actions: DataFrame, segment_filter: str = "",
-                       by_file: bool = True) -> SegmentReport:
-    """Validate every export, then report per file (or pooled) and total."""
+                       by_file: bool = True, materialize=None) -> SegmentReport:
+    """Validate every export, then report per file (or pooled) and total.
+
+    With ``materialize`` (a reliable checkpoint), the validation (one row per
+    file) and the parsed records are each computed once and shared by the
+    report and the totals instead of re-parsing the lines for each.
+    """
     catalog = ActionCatalog.load(actions, "report")
-    records = SF.read_segment_files(lines)
+    validation = SF.validate_segment_files(lines)
+    if materialize is not None:
+        validation = materialize(validation)
+    records = SF.read_segment_files(lines, validation)
+    if materialize is not None:
+        records = materialize(records)
     kept = R.filter_segment(records, segment_filter)
     return SegmentReport(
-        validation=SF.validate_segment_files(lines),
+        validation=validation,
         report=R.segment_report(records, catalog, by_file=by_file, segment_filter=segment_filter),
         totals=R.report_totals(kept),
     )
@@ -92,7 +103,8 @@ def segment_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     The validation list (with the reason each rejected file was refused) and
     the per-file totals are published next to the report.
     """
-    run = run_segment_report(read_table(spark, data_dir, SEGMENT_LINES), read_table(spark, data_dir, ACTIONS))
+    run = run_segment_report(read_table(spark, data_dir, SEGMENT_LINES), read_table(spark, data_dir, ACTIONS),
+                             materialize=materialize)
     publish_reports(spark, "segment_report", {"validation": run.validation, "totals": run.totals})
     return run.report
 

@@ -58,10 +58,16 @@ def validate_segment_files(lines: DataFrame) -> DataFrame:
                          reason.alias("reason"), records_n.cast("bigint").alias("records"))
 
 
-def read_segment_files(lines: DataFrame) -> DataFrame:
-    """Records of valid files: id, trimmed label and the three numbers."""
+def read_segment_files(lines: DataFrame, validation: DataFrame | None = None) -> DataFrame:
+    """Records of valid files: id, trimmed label and the three numbers.
+
+    ``validation`` (from :func:`validate_segment_files` on the same lines) may
+    be passed in when the caller already has it, so the lines are not
+    validated twice.
+    """
     headers, records = _split(lines)
-    valid = validate_segment_files(lines).where("valid").select("file_id")
+    validation = validation if validation is not None else validate_segment_files(lines)
+    valid = validation.where("valid").select("file_id")
     positions = headers.join(valid, "file_id").select(
         "file_id", *[last_position(F.col("names"), n).alias(f"_p_{n}")
                      for n in REQUIRED + ["customer_id"]])
