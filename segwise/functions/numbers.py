@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 _INT_DIGITS = 20
 
 
-def to_double(col: Column) -> Column:
-    return col.cast("double")
-
-
 def half_up(col: Column, places: int) -> Column:
     """Round a decimal or integer column half-up to ``places``, returned as double."""
     return F.round(col, places).cast("double")

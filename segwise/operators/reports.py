@@ -17,9 +17,6 @@ from segwise.operators.segments import ActionCatalog
 NO_ACTION = "—"  # em dash shown for labels without a report action
 _EXACT = "decimal(38,10)"
 
-REPORT_COLUMNS = ["segment", "position", "customers", "pct_customers", "revenue", "pct_revenue",
-                  "avg_recency", "avg_frequency", "avg_monetary", "action"]
-
 
 def _exact(col: str) -> Column:
     return F.col(col).try_cast(_EXACT)

@@ -16,7 +16,6 @@ from segwise.sources.csv_lines import last_position, split_files
 
 REQUIRED = ["segment", "recency", "frequency", "monetary"]
 NUMBER_PATTERN = r"^-?\d+(\.\d+)?$"
-RECORD_COLUMNS = ["file_id", "line_no", "customer_id", "segment", "recency", "frequency", "monetary"]
 
 
 def strip_space(col: Column) -> Column:

@@ -25,8 +25,6 @@ REQUIRED = ["customer_id", "order_id", "purchase_date", "order_value"]
 DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
 VALUE_PATTERN = r"^-?\d+(\.\d{1,2})?$"
 
-TYPED_COLUMNS = ["file_id", "line_no", "customer_id", "order_id", "purchase_date", "order_value"]
-
 
 def _checked(lines: DataFrame):
     headers, records = split_files(lines, trim_leading=False)
