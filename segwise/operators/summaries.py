@@ -14,7 +14,6 @@ from segwise.functions.numbers import half_up, half_up_ratio
 from segwise.operators.ranking import rank_rows
 
 
-
 def _all_rows():
     """Window over every row; only ever applied to a few aggregated rows."""
     return Window.partitionBy()
