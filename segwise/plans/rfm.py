@@ -331,3 +331,11 @@ def win_back_targets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("frequency").cast("bigint"), F.col("monetary").cast("double"),
         catalog.english(F.col("to_segment")).alias("action_en"),
         catalog.spanish(F.col("to_segment")).alias("action_es"))
+
+
+def customer_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's rule segment and scores at every month start it was a customer."""
+    dates = month_starts(SNAPSHOT_FIRST, SNAPSHOT_LAST)
+    segs = snapshot_segments(purchases(spark, data_dir), dates)
+    return segs.select("customer_id", "as_of", "segment", F.col("r_score").cast("int"),
+                       F.col("f_score").cast("int"), F.col("m_score").cast("int"))

@@ -289,3 +289,7 @@ SELECT b.customer_id, a.segment AS from_segment, b.segment AS to_segment, b.rece
 FROM b JOIN a ON a.customer_id = b.customer_id
 LEFT JOIN (SELECT * FROM segment_actions WHERE action_set = 'rules') r ON r.segment = b.segment
 WHERE a.segment IN ('Champions', 'Loyal') AND b.segment IN ('At Risk', 'Lost')"""
+
+CUSTOMER_SEGMENT_HISTORY_SQL = f"""WITH {_snapshot_sql(_month_starts('2023-02-01', '2026-01-01'))}
+SELECT customer_id, as_of, segment, CAST(r_score AS INTEGER) AS r_score, CAST(f_score AS INTEGER) AS f_score,
+       CAST(m_score AS INTEGER) AS m_score FROM sg"""

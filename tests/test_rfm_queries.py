@@ -38,6 +38,7 @@ CASES = [
     (rfm.monthly_segment_migration, Q.MONTHLY_SEGMENT_MIGRATION_SQL),
     (rfm.segment_action_plan, Q.SEGMENT_ACTION_PLAN_SQL),
     (rfm.win_back_targets, Q.WIN_BACK_TARGETS_SQL),
+    (rfm.customer_segment_history, Q.CUSTOMER_SEGMENT_HISTORY_SQL),
 ]
 
 
