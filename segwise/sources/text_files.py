@@ -24,7 +24,7 @@ def read_lines(spark: SparkSession, path: str, max_files: int = 100_000) -> Data
     number of files and so the size of the broadcast line-offset table.
     """
     raw = spark.read.option("lineSep", "\n").text(path)
-    tagged = raw.select(F.input_file_name().alias("file_name"),
+    tagged = raw.select(F.col("_metadata.file_path").alias("file_name"),
                         F.monotonically_increasing_id().alias("_order"), F.col("value").alias("line"))
     tagged = tagged.withColumn("file_id", F.xxhash64("file_name"))
     ranked = rank_rows(tagged, ["file_id"], ["_order"], group_count=max_files)
