@@ -105,7 +105,7 @@ def segment_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = run_segment_report(read_table(spark, data_dir, SEGMENT_LINES), read_table(spark, data_dir, ACTIONS),
                              materialize=materialize)
-    publish_reports(spark, "segment_report", {"validation": run.validation, "totals": run.totals})
+    publish_reports(spark, "segment_report", {"validation": run.validation, "totals": run.totals}, data_dir)
     return run.report
 
 

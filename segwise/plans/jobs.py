@@ -69,8 +69,8 @@ def run_scoring_job(spark: SparkSession, data_dir: str, publish_scores: bool = T
     if publish_scores:
         publish_reports(spark, "rfm_scores_report", {
             "quarantine": run.rejects, "profile": run.profile,
-            "statistics": run.statistics, "top_customers": run.top})
-        run.path = SFILES.write_csv(run.scores, output_base(spark, "rfm_scores"), SFILES.SCORES_SCHEMA)
+            "statistics": run.statistics, "top_customers": run.top}, data_dir)
+        run.path = SFILES.write_csv(run.scores, output_base(spark, "rfm_scores", data_dir), SFILES.SCORES_SCHEMA)
     return run
 
 
@@ -83,7 +83,7 @@ def quantile_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def scores_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the scores as CSV and read them back with declared types."""
     run = run_scoring_job(spark, data_dir, publish_scores=False)
-    path = SFILES.write_csv(run.scores, output_base(spark, "scores_roundtrip"), SFILES.SCORES_SCHEMA)
+    path = SFILES.write_csv(run.scores, output_base(spark, "scores_roundtrip", data_dir), SFILES.SCORES_SCHEMA)
     return SFILES.read_csv(spark, path, SFILES.SCORES_SCHEMA)
 
 
@@ -96,7 +96,7 @@ def restartable_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
     commit, so they never see a partial file set.
     """
     from segwise.sources.files import current_run
-    base = output_base(spark, "rfm_scores_restartable")
+    base = output_base(spark, "rfm_scores_restartable", data_dir)
     run = score_exports(read_table(spark, data_dir, "transaction_csv_lines"))
     SFILES.write_csv(run.scores, base, SFILES.SCORES_SCHEMA)
     return SFILES.read_csv(spark, current_run(spark, base), SFILES.SCORES_SCHEMA)
@@ -132,8 +132,10 @@ def kmeans_segmentation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     scoring = run_scoring_job(spark, data_dir)
     scores = SFILES.read_csv(spark, scoring.path, SFILES.SCORES_SCHEMA)
     run = segment_scores(scores, read_table(spark, data_dir, "segment_actions"))
-    publish_reports(spark, "customer_segments_report", {"silhouette": run.silhouette, "summary": run.summary})
-    run.path = SFILES.write_csv(run.segments, output_base(spark, "customer_segments"), SFILES.SEGMENTS_SCHEMA)
+    publish_reports(spark, "customer_segments_report", {"silhouette": run.silhouette, "summary": run.summary},
+                    data_dir)
+    run.path = SFILES.write_csv(run.segments, output_base(spark, "customer_segments", data_dir),
+                                SFILES.SEGMENTS_SCHEMA)
     return SFILES.read_csv(spark, run.path, SFILES.SEGMENTS_SCHEMA)
 
 
@@ -147,7 +149,7 @@ def segments_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         "r_score", "f_score", "m_score", F.col("rfm_total").alias("rfm_score"),
         F.col("rf_code").alias("rf_score"), F.lit(None).cast("int").alias("cluster"),
         "segment", "action_en", "action_es")
-    path = SFILES.write_csv(table, output_base(spark, "segments_roundtrip"), SFILES.SEGMENTS_SCHEMA)
+    path = SFILES.write_csv(table, output_base(spark, "segments_roundtrip", data_dir), SFILES.SEGMENTS_SCHEMA)
     return SFILES.read_csv(spark, path, SFILES.SEGMENTS_SCHEMA)
 
 
@@ -158,8 +160,8 @@ def end_to_end(spark: SparkSession, data_dir: str) -> SegmentationRun:
     metrics = metrics_table(spark, data_dir, AS_OF)
     composite = S.with_composite(S.quantile_scores(metrics))
     run = segment_scores(scores_file_columns(composite), read_table(spark, data_dir, "segment_actions"))
-    run.path = publish(run.segments, output_base(spark, "end_to_end_segments"))
-    publish_reports(spark, "end_to_end_report", {"silhouette": run.silhouette, "summary": run.summary})
+    run.path = publish(run.segments, output_base(spark, "end_to_end_segments", data_dir))
+    publish_reports(spark, "end_to_end_report", {"silhouette": run.silhouette, "summary": run.summary}, data_dir)
     return run
 
 

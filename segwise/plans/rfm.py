@@ -19,8 +19,8 @@ from segwise.operators.segments import ActionCatalog, with_rule_segments
 from segwise.operators.snapshots import (consecutive_moves, customer_moves, month_starts, segment_moves,
                                          segment_sizes, snapshot_segments)
 from segwise.sources import tables as T
+from segwise.plans.outputs import output_base
 from segwise.sources.files import publish
-from segwise.session import shared_dir
 
 # As-of date of the warehouse queries over the purchase table.
 AS_OF = "2026-01-01"
@@ -238,7 +238,7 @@ def sql_rfm_segments_table(spark: SparkSession, data_dir: str) -> str:
     tx = T.as_transactions(raw, "customer_id", "order_id", "purchase_date", "order_value")
     result = rfm_segments(tx, T.read_table(spark, data_dir, "segment_actions"))
     ordered = result.orderBy(F.desc("rfm_total"), F.asc("customer_id"))
-    return publish(ordered, f"{shared_dir(spark).rstrip('/')}/tables/rfm_segments")
+    return publish(ordered, output_base(spark, "rfm_segments", data_dir))
 
 
 def sql_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def test_segments_file_round_trip_and_validation(spark):
     assert any("," in (r["action_en"] or "") or "é" in (r["action_es"] or "") for r in rows)
     import glob
     from segwise.session import local_path
-    base = jobs.output_base(spark, "segments_roundtrip")
+    base = jobs.output_base(spark, "segments_roundtrip", data_dir)
     parts = sorted(glob.glob(local_path(current_run(spark, base)) + "/part-*.csv"))
     assert parts
     frames = []
