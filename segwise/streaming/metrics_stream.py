@@ -13,7 +13,9 @@ In ``update`` mode each micro-batch emits the changed customers with their
 full running values.  ``foreachBatch`` appends them, keyed by batch id, to a
 metrics table through :class:`CommitLog`; the current value of a customer is
 its row from the latest batch (an upsert by customer id, merge-on-read).
-Recency is measured to the as-of date when the table is read.
+Every few batches the rows are folded into a compacted base version, so a
+read touches one base plus the batches after it.  Recency is measured to the
+as-of date when the table is read.
 """
 
 from __future__ import annotations
