@@ -16,3 +16,11 @@ def test_lists_jobs(capsys):
 def test_runs_a_job(spark, capsys):
     assert main(["transaction_profile", scale_dir("sf0.001")]) == 0
     assert "transactions" in capsys.readouterr().out
+
+
+def test_publishes_output(spark, tmp_path, capsys):
+    out = str(tmp_path / "profile")
+    assert main(["transaction_profile", scale_dir("sf0.001"), "--output", out]) == 0
+    from segwise.sources.files import read_current
+    rows = read_current(spark, out).collect()
+    assert len(rows) == 1 and rows[0]["transactions"] > 0
