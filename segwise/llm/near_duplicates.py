@@ -162,30 +162,68 @@ def _blocks(divided: DataFrame) -> DataFrame:
             .withColumn("first", F.least("own", "other")).withColumn("second", F.greatest("own", "other")))
 
 
-def _pairs_across(divided: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
-    """Promising pairs of different components, each from the first band it shares."""
+_PLACED = "band bigint, first int, second int, own int, b bigint, component bigint, bits array<bigint>, bands array<bigint>"
+
+
+def _promising(rows: pd.DataFrame, threshold: float) -> Iterator[tuple[int, np.ndarray]]:
+    """Row numbers of members and, for each, of the members of other components that it may match.
+
+    ``rows`` are one or two blocks of a band.  A pair is left to the first band it shares.
+    """
     most = int((1 - threshold + MARGIN) * MINIMA * 0.75)  # lanes that may differ
+    ids, groups, own = (rows[name].to_numpy() for name in ("b", "component", "own"))
+    bits, bands = np.stack([*rows["bits"]]).view(np.uint64), np.stack([*rows["bands"]])
+    first, second = rows["first"].iat[0], rows["second"].iat[0]
+    right = np.flatnonzero(own == second)
+    before = np.flatnonzero(bands[0] == rows["band"].iat[0])[0]
+    for i in np.flatnonzero(own == first):
+        may = right[(groups[right] != groups[i]) & ((ids[right] > ids[i]) | (first != second))]
+        other = bits[may] ^ bits[i]
+        may = may[np.bitwise_count((other | (other >> np.uint64(1))) & _LOW_BITS).sum(axis=1) <= most]
+        may = may[~(bands[may, :before] == bands[i, :before]).any(axis=1)]
+        if len(may):
+            yield i, may
+
+
+def _links_across(divided: DataFrame, classes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join different components.
+
+    The blocks of a band are compared twice: by their packed bits, to find the
+    members that have any promising partner, and then these on their full sets.
+    Only links that join something are returned, so a group gives no more rows
+    than it has members.
+    """
 
-    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        band, first, second = key
-        sides = []
-        for block in (first, second):
-            own = rows[rows["own"] == block]
-            sides.append((own["b"].to_numpy(), own["component"].to_numpy(), np.array([*own["bits"]]).view(np.uint64).reshape(-1, PACKED),
-                          np.array([*own["bands"]]).reshape(-1, BANDS)))
-        (ids, groups, bits, bands), (ids_2, groups_2, bits_2, bands_2) = sides
-        found = []
-        for i in range(len(ids)):
-            may = np.flatnonzero((groups_2 != groups[i]) & ((ids_2 > ids[i]) | (first != second)))
-            other = bits_2[may] ^ bits[i]
-            may = may[np.bitwise_count((other | (other >> np.uint64(1))) & _LOW_BITS).sum(axis=1) <= most]
-            before = np.flatnonzero(bands[i] == band)[0]
-            may = may[~(bands_2[may, :before] == bands[i, :before]).any(axis=1)]
-            found.append(np.stack([np.minimum(ids[i], ids_2[may]), np.maximum(ids[i], ids_2[may])], axis=1))
-        return pd.DataFrame(np.concatenate([np.empty((0, 2), dtype=np.int64), *found]), columns=["a", "b"])
+    def members(rows: pd.DataFrame) -> pd.DataFrame:
+        needed = np.zeros(len(rows), dtype=bool)
+        for i, may in _promising(rows, percent / 100):
+            needed[i] = needed[may] = True
+        return rows[needed]
 
-    rows = _blocks(divided.join(classes.withColumnRenamed("doc_id", "b"), "b"))
-    return rows.groupBy("band", "first", "second").applyInPandas(compare, "a bigint, b bigint")
+    def links(rows: pd.DataFrame) -> pd.DataFrame:
+        sets = [shingles for group in text_chunks(rows["text"]) for shingles in shingle_sets(group)]
+        sizes, ids, groups = np.array([len(x) for x in sets]), rows["b"].to_numpy(), rows["component"].to_numpy().copy()
+        found = []
+        for i, may in _promising(rows, percent / 100):
+            may = may[groups[may] != groups[i]]
+            if not len(may):
+                continue
+            others = np.concatenate([sets[k] for k in may])
+            same = sets[i][np.minimum(np.searchsorted(sets[i], others), sizes[i] - 1)] == others
+            shared = np.add.reduceat(same.astype(np.int64), np.cumsum(sizes[may]) - sizes[may])
+            for k in may[100 * shared >= percent * (sizes[i] + sizes[may] - shared)]:
+                if groups[k] != groups[i]:
+                    found.append((ids[i], ids[k]))
+                    groups[groups == groups[k]] = groups[i]
+        return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
+
+    columns = [column.split()[0] for column in _PLACED.split(", ")]
+    keys = ["band", "first", "second"]
+    rows = _blocks(divided.join(classes.withColumnRenamed("doc_id", "b"), "b")).select(columns)
+    rows = stored(rows.groupBy(*keys).applyInPandas(members, _PLACED), "promising")
+    ends = small_side(stored(rows.select(F.col("b").alias("doc_id")).distinct(), "ends"))
+    needed = stored(texts.join(ends, "doc_id", "left_semi").dropDuplicates(["doc_id"]).toDF("b", "text"), "texts")
+    return stored(rows.join(needed, "b").groupBy(*keys).applyInPandas(links, "a bigint, b bigint"), "edges")
 
 
 def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
@@ -216,7 +254,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     divided = _divided(members.select("band", "b"), connected_components(edges))
     edges = edges.union(_confirmed(_with_bits(_central_pairs(divided), classes, threshold), texts, percent))
     divided = _divided(divided.select("band", "b"), connected_components(edges))
-    edges = edges.union(_confirmed(_pairs_across(divided, classes, threshold), texts, percent))
+    edges = edges.union(_links_across(divided, classes, texts, percent))
     groups = connected_components(edges)
 
     of_class = owners.join(groups.withColumnRenamed("id", "class_id"), "class_id", "left").select(
