@@ -10,6 +10,8 @@ written out explicitly, with the max and sum riding along.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from segwise.functions.days import calendar_days, elapsed_days
 DAY_COUNTS = ("calendar", "elapsed")
 
 
-def customer_metrics(tx: DataFrame, as_of, day_count: str = "calendar",
+def customer_metrics(tx: DataFrame, as_of=None, day_count: str = "calendar",
                      money_places: int | None = None, drop_undated: bool = False) -> DataFrame:
     """One row per non-null ``customer_id`` of canonical purchases.
 
@@ -29,8 +31,10 @@ def customer_metrics(tx: DataFrame, as_of, day_count: str = "calendar",
     ``monetary``      exact decimal sum of all non-null amounts (0 if none),
                       optionally rounded half-up to ``money_places``
 
-    ``drop_undated`` leaves out customers whose recency is null, as scoring does.
+    ``as_of`` is today unless it is given.  ``drop_undated`` leaves out customers
+    whose recency is null, as scoring does.
     """
+    as_of = dt.date.today() if as_of is None else as_of
     if day_count not in DAY_COUNTS:
         raise ValueError(f"day_count must be one of {DAY_COUNTS}")
     per_order = (tx.where(F.col("customer_id").isNotNull())

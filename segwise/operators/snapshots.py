@@ -116,14 +116,14 @@ def segment_moves(segments: DataFrame, before, after) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("bigint").alias("customers")))
 
 
-def consecutive_moves(segments: DataFrame) -> DataFrame:
+def consecutive_moves(segments: DataFrame, first) -> DataFrame:
     """Customers per (as_of, from_segment, to_segment) between consecutive snapshots.
 
     The previous segment comes from ``lag`` over a customer's snapshots, a
     window bounded by the number of dates; customers new at a date come from
-    'none'.  The first date has no previous snapshot and is left out.
+    'none'.  ``first``, the first snapshot date asked for, has no previous one and
+    is left out; if nobody had bought by then, the next date's customers are new.
     """
-    first = segments.agg(F.min("as_of")).first()[0]
     w = Window.partitionBy("customer_id").orderBy("as_of")
     moved = segments.select("as_of", F.lag("segment").over(w).alias("prev"), F.col("segment").alias("to_segment"))
     return (moved.where(F.col("as_of") > F.lit(first))

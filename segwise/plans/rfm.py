@@ -299,7 +299,7 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moves between rule segments from each month start to the next."""
     dates = month_starts(SNAPSHOT_FIRST, SNAPSHOT_LAST)
-    return consecutive_moves(snapshot_segments(purchases(spark, data_dir), dates))
+    return consecutive_moves(snapshot_segments(purchases(spark, data_dir), dates), dates[0])
 
 
 # Segments a customer falls from and into to become a win-back target.

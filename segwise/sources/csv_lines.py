@@ -16,21 +16,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_QUOTED = '"(?:[^"]|"")*"'
-_BARE = '(?:[^,"][^,]*)?'
+# Possessive repeats: no backtracking, so neither the depth of the call stack nor
+# the time depends on how long a field is.
+_QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
+_BARE = '(?:[^,"][^,]*+)?+'
 # One field; segment exports drop leading spaces and tabs of every field.
 FIELD = f"(?:{_QUOTED}|{_BARE})"
-FIELD_TRIMMED = f"[ \\t]*(?:{_QUOTED}|{_BARE})"
+FIELD_TRIMMED = f"[ \\t]*+(?:{_QUOTED}|{_BARE})"
 
 
 def _line_regex(field: str) -> str:
-    return f"^{field}(?:,{field})*$"
+    return f"^{field}(?:,{field})*+\\z"
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Drop one trailing carriage return; keep ``raw`` for quarantine output."""
     return lines.select("file_id", "line_no", F.col("line").alias("raw"),
-                        F.regexp_replace("line", "\r$", "").alias("text"))
+                        F.regexp_replace("line", r"\r\z", "").alias("text"))
 
 
 def split_fields(text: Column, trim_leading: bool) -> Column:
@@ -43,7 +45,7 @@ def split_fields(text: Column, trim_leading: bool) -> Column:
     def unquote(x: Column) -> Column:
         if trim_leading:
             x = F.regexp_replace(x, "^[ \\t]+", "")
-        inner = F.regexp_replace(F.regexp_extract(x, '^"(.*)"$', 1), '""', '"')
+        inner = F.regexp_replace(F.regexp_extract(x, r'(?s)^"(.*)"\z', 1), '""', '"')
         return F.when(x.startswith('"'), inner).otherwise(x)
 
     return F.transform(parts, unquote)

@@ -8,13 +8,17 @@ commas or quotes are double-quoted and quotes are doubled.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType)
 
 from segwise.sources.files import publish
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
-               "nullValue": "", "emptyValue": '""'}
+               "nullValue": "", "emptyValue": '""',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# What the reader puts for a quoted empty field; it would take "" itself for null.
+_EMPTY = "\x00empty"
 
 SCORES_SCHEMA = StructType([
     StructField("customer_id", StringType()),
@@ -44,8 +48,10 @@ def write_csv(df: DataFrame, base: str, schema: StructType) -> str:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a headed CSV set with declared types; malformed rows fail the read."""
-    return (spark.read.schema(schema)
-            .options(**CSV_OPTIONS)
+    rows = (spark.read.schema(schema)
+            .options(**CSV_OPTIONS | {"emptyValue": _EMPTY})
             .option("mode", "FAILFAST")
             .option("enforceSchema", "false")
             .csv(path))
+    return rows.select(*[F.when(F.col(f.name) != _EMPTY, F.col(f.name)).when(F.col(f.name) == _EMPTY, "").alias(f.name)
+                         if isinstance(f.dataType, StringType) else f.name for f in schema.fields])

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from segwise.sources.csv_lines import last_position, split_files
 
 REQUIRED = ["segment", "recency", "frequency", "monetary"]
-NUMBER_PATTERN = r"^-?\d+(\.\d+)?$"
+NUMBER_PATTERN = r"^-?\d+(\.\d+)?\z"
 
 
 def strip_space(col: Column) -> Column:
-    """Trim surrounding white space of any kind (spaces, tabs, line breaks)."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    """Trim surrounding white space of any kind (spaces, also no-break ones, tabs, line breaks)."""
+    return F.regexp_replace(col, r"(?U)^\s++|\s++\z", "")
 
 
 def number_or_zero(col: Column) -> Column:

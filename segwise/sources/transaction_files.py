@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from segwise.sources.csv_lines import last_position, split_files
 
 REQUIRED = ["customer_id", "order_id", "purchase_date", "order_value"]
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
-VALUE_PATTERN = r"^-?\d+(\.\d{1,2})?$"
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?\z"
+VALUE_PATTERN = r"^-?\d+(\.\d{1,2})?\z"
 
 
 def _checked(lines: DataFrame):
@@ -44,7 +44,8 @@ def _checked(lines: DataFrame):
     value_text = field("order_value")
     date_ok = (date_text == "") | (date_text.rlike(DATE_PATTERN)
                                    & F.try_to_timestamp(date_text, _date_format(date_text)).isNotNull())
-    value_ok = (value_text == "") | value_text.rlike(VALUE_PATTERN)
+    value_ok = (value_text == "") | (value_text.rlike(VALUE_PATTERN)
+                                     & value_text.try_cast("decimal(12,2)").isNotNull())
     count_ok = F.col("ok") & (F.size("fields") == F.col("_width"))
     reason = (F.when(~count_ok, F.lit("field count"))
               .when(~date_ok, F.lit("bad date"))
