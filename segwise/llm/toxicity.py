@@ -50,37 +50,43 @@ class Sentences:
         return np.add.reduceat(weights[self.places].sum(axis=1), self.first) + bias if len(self.first) else np.zeros(0)
 
 
-def fit_weights(places: np.ndarray, sentence: np.ndarray, document: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights and bias from labelled documents.
+def fit_weights(documents: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights and bias from labelled documents: the places of each word's weights, and the words of each sentence.
 
-    ``places`` are the weights used by the word rows, ``sentence`` numbers the
-    sentence of each row, ``document`` the document of each sentence.
+    Only words that are clearly more or less common in toxic documents count;
+    the rest is left out before the arrays of all documents are built.
     """
-    width = places.shape[1]
-    used, compact = np.unique(places, return_inverse=True)
-    compact, of = compact.ravel(), np.repeat(sentence, width)
-    pairs = np.unique(compact.astype(np.int64) * len(labels) + document[of])
-    seen = np.bincount(pairs // len(labels), minlength=len(used))
-    toxic = np.bincount(pairs // len(labels), labels[pairs % len(labels)], len(used))
+    seen, toxic = np.zeros(PLACES), np.zeros(PLACES)
+    for (places, _), label in zip(documents, labels):
+        used = np.unique(places)
+        seen[used] += 1
+        toxic[used] += label
     share = labels.mean()
     weights = np.log((toxic + 2 * share) / (seen - toxic + 2 * (1 - share)) * (1 - share) / share)
-    weights[np.abs(toxic - seen * share) < SURE * np.sqrt(seen * share * (1 - share))] = 0
-    rows = weights[compact] != 0  # words as common in toxic documents as elsewhere say nothing
-    compact, of = compact[rows], of[rows]
-    slopes = np.zeros_like(weights)
+    weights[(np.abs(toxic - seen * share) < SURE * np.sqrt(seen * share * (1 - share))) | (seen == 0)] = 0
+
+    parts, sentences, before = [], [], 0
+    for places, lengths in documents:
+        counts = weights[places] != 0
+        sentence = np.repeat(np.arange(before, before + len(lengths)), lengths)
+        parts.append(places[counts])
+        sentences.append(np.repeat(sentence, counts.sum(axis=1)))
+        before += len(lengths)
+    places, of = np.concatenate(parts), np.concatenate(sentences)
+    document = np.repeat(np.arange(len(labels)), [len(lengths) for _, lengths in documents])
+
+    slopes = np.zeros(PLACES)
     bias, bias_slope = -7.0, 0.0
     for _ in range(EPOCHS):
-        chance = sigmoid(np.bincount(of, weights[compact], len(document)) + bias)
+        chance = sigmoid(np.bincount(of, weights[places], len(document)) + bias)
         none = np.exp(np.bincount(document, np.log1p(-np.minimum(chance, 1 - 1e-9)), len(labels)))
         pull = np.where(labels > 0, none / np.maximum(1 - none, 1e-9), -1.0)[document] * chance / len(labels)
-        slope = np.bincount(compact, pull[of], len(weights)) - DECAY * weights
+        slope = np.bincount(places, pull[of], PLACES) - DECAY * weights
         slopes += slope ** 2
         weights += RATE * slope / (np.sqrt(slopes) + 1e-8)
         bias_slope += pull.sum() ** 2
         bias += RATE * pull.sum() / (np.sqrt(bias_slope) + 1e-8)
-    result = np.zeros(PLACES, dtype=np.float32)
-    result[used] = weights
-    return result, float(bias)
+    return weights.astype(np.float32), float(bias)
 
 
 def _fitted(sample: DataFrame) -> tuple[np.ndarray, float] | None:
@@ -100,10 +106,8 @@ def _fitted(sample: DataFrame) -> tuple[np.ndarray, float] | None:
     labels = np.array([row["label"] for row in rows], dtype=np.float64)
     if not 0 < labels.sum() < len(labels):
         return None
-    lengths = [np.frombuffer(row["lengths"], dtype=np.int32) for row in rows]
-    places = np.frombuffer(b"".join(row["places"] for row in rows), dtype=np.int32).reshape(-1, 1 + len(BEGINNINGS))
-    every = np.concatenate(lengths)
-    return fit_weights(places, np.repeat(np.arange(len(every)), every), np.repeat(np.arange(len(rows)), [len(x) for x in lengths]), labels)
+    return fit_weights([(np.frombuffer(row["places"], dtype=np.int32).reshape(-1, 1 + len(BEGINNINGS)), np.frombuffer(row["lengths"], dtype=np.int32))
+                        for row in rows], labels)
 
 
 def toxicity_scores(documents: DataFrame, labels: DataFrame, label: str = "toxic", sample_rows: int = SAMPLE_ROWS) -> DataFrame:
