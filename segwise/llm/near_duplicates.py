@@ -25,7 +25,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +40,7 @@ PACKED = MINIMA // LANES
 MARGIN = 0.1  # over four standard errors of the estimate from 384 two-bit lanes
 BLOCK = 2048  # members of one band that are compared with each other in one task
 _SLICE = 4096
+_TILE = 64
 _LOW_BITS = np.uint64(0x5555555555555555)
 
 _random = np.random.default_rng(20240229)
@@ -163,26 +163,55 @@ def _blocks(divided: DataFrame) -> DataFrame:
 
 
 _PLACED = "band bigint, first int, second int, own int, b bigint, component bigint, bits array<bigint>, bands array<bigint>"
+_BLOCK_KEYS = ["band", "first", "second"]
 
 
-def _promising(rows: pd.DataFrame, threshold: float) -> Iterator[tuple[int, np.ndarray]]:
-    """Row numbers of members and, for each, of the members of other components that it may match.
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted rows cut into one batch for each band and pair of blocks."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        keys = np.stack([batch.column(name).to_numpy() for name in _BLOCK_KEYS], axis=1)
+        starts = np.flatnonzero(np.concatenate(([True], (keys[1:] != keys[:-1]).any(axis=1)))) if len(keys) else keys[:0, 0]
+        for start, end in zip(starts, [*starts[1:], len(keys)]):
+            if held and tuple(keys[start]) != last:
+                yield pa.concat_batches(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+            last = tuple(keys[start])
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _lists(column: pa.Array, width: int) -> np.ndarray:
+    return column.flatten().to_numpy().reshape(-1, width)
+
+
+def _promising(rows: pa.RecordBatch, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of members of different components that may match, in order of the first.
 
     ``rows`` are one or two blocks of a band.  A pair is left to the first band it shares.
     """
     most = int((1 - threshold + MARGIN) * MINIMA * 0.75)  # lanes that may differ
-    ids, groups, own = (rows[name].to_numpy() for name in ("b", "component", "own"))
-    bits, bands = np.stack([*rows["bits"]]).view(np.uint64), np.stack([*rows["bands"]])
-    first, second = rows["first"].iat[0], rows["second"].iat[0]
-    right = np.flatnonzero(own == second)
-    before = np.flatnonzero(bands[0] == rows["band"].iat[0])[0]
-    for i in np.flatnonzero(own == first):
-        may = right[(groups[right] != groups[i]) & ((ids[right] > ids[i]) | (first != second))]
-        other = bits[may] ^ bits[i]
-        may = may[np.bitwise_count((other | (other >> np.uint64(1))) & _LOW_BITS).sum(axis=1) <= most]
-        may = may[~(bands[may, :before] == bands[i, :before]).any(axis=1)]
-        if len(may):
-            yield i, may
+    ids, groups, own = (rows.column(name).to_numpy() for name in ("b", "component", "own"))
+    words = np.ascontiguousarray(_lists(rows.column("bits"), PACKED).view(np.uint64).T)
+    bands = _lists(rows.column("bands"), BANDS)
+    first, second = rows.column("first")[0].as_py(), rows.column("second")[0].as_py()
+    left, right = np.flatnonzero(own == first), np.flatnonzero(own == second)
+    before = np.flatnonzero(bands[0] == rows.column("band")[0].as_py())[0]
+    for start in range(0, len(left), _TILE):
+        some = left[start:start + _TILE]
+        differing = np.zeros((len(some), len(right)), dtype=np.uint16)
+        for word in words:
+            other = word[some, None] ^ word[right]
+            differing += np.bitwise_count((other | (other >> np.uint64(1))) & _LOW_BITS)
+        may = (differing <= most) & (groups[some, None] != groups[right])
+        if first == second:
+            may &= ids[some, None] < ids[right]
+        i, k = np.nonzero(may)
+        i, k = some[i], right[k]
+        fresh = ~(bands[i, :before] == bands[k, :before]).any(axis=1)
+        yield i[fresh], k[fresh]
 
 
 def _links_across(divided: DataFrame, classes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -194,36 +223,41 @@ def _links_across(divided: DataFrame, classes: DataFrame, texts: DataFrame, perc
     than it has members.
     """
 
-    def members(rows: pd.DataFrame) -> pd.DataFrame:
-        needed = np.zeros(len(rows), dtype=bool)
-        for i, may in _promising(rows, percent / 100):
-            needed[i] = needed[may] = True
-        return rows[needed]
-
-    def links(rows: pd.DataFrame) -> pd.DataFrame:
-        sets = [shingles for group in text_chunks(rows["text"]) for shingles in shingle_sets(group)]
-        sizes, ids, groups = np.array([len(x) for x in sets]), rows["b"].to_numpy(), rows["component"].to_numpy().copy()
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _runs(batches):
+            needed = np.zeros(len(rows), dtype=bool)
+            for i, k in _promising(rows, percent / 100):
+                needed[i] = needed[k] = True
+            yield rows.filter(pa.array(needed))
+
+    def links(table: pa.Table) -> pa.Table:
+        rows = table.combine_chunks().to_batches()[0]
+        sets = [*_sets(rows.column("text"))]
+        sizes, ids = np.array([len(x) for x in sets]), rows.column("b").to_numpy()
+        groups = rows.column("component").to_numpy().copy()
         found = []
-        for i, may in _promising(rows, percent / 100):
-            may = may[groups[may] != groups[i]]
-            if not len(may):
-                continue
-            others = np.concatenate([sets[k] for k in may])
-            same = sets[i][np.minimum(np.searchsorted(sets[i], others), sizes[i] - 1)] == others
-            shared = np.add.reduceat(same.astype(np.int64), np.cumsum(sizes[may]) - sizes[may])
-            for k in may[100 * shared >= percent * (sizes[i] + sizes[may] - shared)]:
-                if groups[k] != groups[i]:
-                    found.append((ids[i], ids[k]))
-                    groups[groups == groups[k]] = groups[i]
-        return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
+        for left, right in _promising(rows, percent / 100):
+            for i in np.unique(left):
+                may = right[left == i]
+                may = may[groups[may] != groups[i]]
+                if not len(may):
+                    continue
+                others = np.concatenate([sets[k] for k in may])
+                same = sets[i][np.minimum(np.searchsorted(sets[i], others), sizes[i] - 1)] == others
+                shared = np.add.reduceat(same.astype(np.int64), np.cumsum(sizes[may]) - sizes[may])
+                for k in may[100 * shared >= percent * (sizes[i] + sizes[may] - shared)]:
+                    if groups[k] != groups[i]:
+                        found.append((ids[i], ids[k]))
+                        groups[groups == groups[k]] = groups[i]
+        ends = np.array(found, dtype=np.int64).reshape(-1, 2)
+        return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
 
     columns = [column.split()[0] for column in _PLACED.split(", ")]
-    keys = ["band", "first", "second"]
     rows = _blocks(divided.join(classes.withColumnRenamed("doc_id", "b"), "b")).select(columns)
-    rows = stored(rows.groupBy(*keys).applyInPandas(members, _PLACED), "promising")
+    rows = stored(rows.repartition(*_BLOCK_KEYS).sortWithinPartitions(*_BLOCK_KEYS).mapInArrow(members, _PLACED), "promising")
     ends = small_side(stored(rows.select(F.col("b").alias("doc_id")).distinct(), "ends"))
     needed = stored(texts.join(ends, "doc_id", "left_semi").dropDuplicates(["doc_id"]).toDF("b", "text"), "texts")
-    return stored(rows.join(needed, "b").groupBy(*keys).applyInPandas(links, "a bigint, b bigint"), "edges")
+    return stored(rows.join(needed, "b").groupBy(*_BLOCK_KEYS).applyInArrow(links, "a bigint, b bigint"), "edges")
 
 
 def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
