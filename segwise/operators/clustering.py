@@ -181,13 +181,21 @@ def _score_mean_centroid(std: Standardizer, sums) -> tuple:
     return std.image(tuple(float(s) / float(w) for s in sums[1:]))
 
 
-def _lloyd(points: DataFrame, std: Standardizer, initial: dict, max_iter: int,
+def _refilled(centroids: list, sums: list, farthest: list, tol: float) -> list:
+    """Move each centroid without customers to one of the points farthest from their own centroid."""
+    points = iter(tuple(point) for distance, *point in sorted(farthest, reverse=True) if distance > tol)
+    return [centroid if total[0] > 0 else next(points, centroid) for centroid, total in zip(centroids, sums)]
+
+
+def _lloyd(points: DataFrame, std: Standardizer, initial: dict, refill: bool,
            tol: float = TIE_TOLERANCE):
     """Lloyd iterations for several restarts at once.
 
     ``initial`` maps restart -> list of k z-space centroids.  Returns
     restart -> (centroids, sums, cost, iterations).  Each iteration is one
-    aggregation job; a restart stops once its cluster sums repeat.
+    aggregation job; a restart stops once its cluster sums repeat, which they
+    must, as the cost never rises.  A centroid that lost all its customers stays
+    where it is, or with ``refill`` moves to a point far from its own centroid.
     """
     restarts = sorted(initial)
     if restarts != list(range(len(restarts))):
@@ -199,18 +207,21 @@ def _lloyd(points: DataFrame, std: Standardizer, initial: dict, max_iter: int,
     expanded = points.coalesce(1).select("*", F.explode(F.sequence(F.lit(0), F.lit(len(restarts) - 1)))
                                          .alias("restart"))
     current = {r: list(initial[r]) for r in restarts}
-    previous_sums: dict = {}
+    seen: dict = {r: set() for r in restarts}
     done: dict = {}
-    for iteration in range(1, max_iter + 1):
+    iteration = 0
+    while len(done) < len(restarts):
+        iteration += 1
         mine = F.element_at(_centroid_tables([current[r] for r in restarts]), F.col("restart") + 1)
         index, dmin = nearest(zs, mine, tol)
         active = [r for r in restarts if r not in done]
         rows = (expanded.where(F.col("restart").isin(active))
-                .select("restart", "w", *std.columns, index.alias("cluster"), dmin.alias("d"))
+                .select("restart", "w", *std.columns, *Z_COLS, index.alias("cluster"), dmin.alias("d"))
                 .groupBy("restart", "cluster")
                 .agg(F.sum("w").alias("sw"),
                      *[F.sum(F.col("w") * F.col(c)).alias(f"s{i}") for i, c in enumerate(std.columns)],
-                     F.sum(F.col("w") * F.col("d") * F.col("d")).alias("cost"))
+                     F.sum(F.col("w") * F.col("d") * F.col("d")).alias("cost"),
+                     F.max(F.struct("d", *Z_COLS)).alias("farthest"))
                 .collect())  # at most restarts * k rows
         by_restart: dict = {r: {} for r in active}
         for row in rows:
@@ -220,17 +231,17 @@ def _lloyd(points: DataFrame, std: Standardizer, initial: dict, max_iter: int,
             sums = [tuple(int(clusters[c][x]) for x in ("sw", "s0", "s1", "s2")) if c in clusters
                     else (0, 0, 0, 0) for c in range(k)]
             cost = float(sum(row["cost"] for row in clusters.values()))
-            if previous_sums.get(r) == sums:
+            if refill:
+                moved = _refilled(current[r], sums, [row["farthest"] for row in clusters.values()], tol)
+                if moved != current[r]:
+                    current[r] = moved
+                    continue
+            if tuple(sums) in seen[r]:
                 done[r] = (current[r], sums, cost, iteration)
                 continue
-            previous_sums[r] = sums
+            seen[r].add(tuple(sums))
             current[r] = [_score_mean_centroid(std, s) if s[0] > 0 else current[r][c]
                           for c, s in enumerate(sums)]
-        if len(done) == len(restarts):
-            break
-    for r in restarts:
-        if r not in done:
-            done[r] = (current[r], previous_sums.get(r), float("nan"), max_iter)
     return done
 
 
@@ -278,7 +289,7 @@ def count_distinct_points(points: DataFrame) -> int:
 
 
 def fit_kmeans(scores: DataFrame, k: int = 5, restarts: int = 20, seed: int = 42,
-               max_iter: int = 300, std: Standardizer | None = None) -> tuple:
+               std: Standardizer | None = None) -> tuple:
     """Euclidean k-means on standardised scores: k-means++ seeding, ``restarts``
     runs from seeds ``seed, seed+1, ...``, each to convergence; keeps the run
     with the least total squared distance (ties to the earlier restart).
@@ -292,7 +303,7 @@ def fit_kmeans(scores: DataFrame, k: int = 5, restarts: int = 20, seed: int = 42
         raise TooFewPointsError(f"fewer than {k} distinct score triples")
     seeds = [seed + i for i in range(restarts)]
     starts = kmeans_plus_plus(points, std, k, seeds)
-    runs = _lloyd(points, std, starts, max_iter)
+    runs = _lloyd(points, std, starts, refill=True)
     summary = [dict(restart=r, seed=seeds[r], cost=runs[r][2], iterations=runs[r][3]) for r in sorted(runs)]
     best = min(sorted(runs), key=lambda r: (runs[r][2], r))
     cents, sums, cost, iterations = runs[best]
@@ -301,11 +312,11 @@ def fit_kmeans(scores: DataFrame, k: int = 5, restarts: int = 20, seed: int = 42
     return fit, std
 
 
-def lloyd_from(points: DataFrame, initial: list, std: Standardizer, max_iter: int = 300) -> Fit:
+def lloyd_from(points: DataFrame, initial: list, std: Standardizer, refill: bool = False) -> Fit:
     """Deterministic Lloyd iterations from given z-space centroids over
-    :func:`score_points` output."""
+    :func:`score_points` output.  ``refill`` moves centroids without customers."""
     points = weighted_points(points, std)
-    runs = _lloyd(points, std, {0: list(initial)}, max_iter)
+    runs = _lloyd(points, std, {0: list(initial)}, refill)
     cents, sums, cost, iterations = runs[0]
     fit = Fit(cents, sums, cost, iterations)
     fit.points = points

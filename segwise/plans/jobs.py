@@ -48,7 +48,7 @@ class ScoringRun:
     path: str | None = None  # published scores file set
 
 
-def score_exports(lines: DataFrame, as_of: str = SCRIPT_AS_OF) -> ScoringRun:
+def score_exports(lines: DataFrame, as_of: str | None = SCRIPT_AS_OF) -> ScoringRun:
     """Typed export rows -> metrics (elapsed days) -> quantile scores."""
     typed, rejects = TF.parse_with_quarantine(lines, S.materialize)
     metrics = M.customer_metrics(TF.as_purchases(typed), as_of, day_count="elapsed", drop_undated=True)

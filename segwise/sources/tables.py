@@ -12,7 +12,7 @@ Only these four columns are selected, so Parquet scans read nothing else.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Decimal used for amounts that arrive as doubles: wide enough for any sum,
@@ -29,6 +29,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def exact_amount(df: DataFrame, value: str) -> Column:
+    """The amount as an exact decimal, so sums do not depend on row order."""
+    return F.col(value) if dict(df.dtypes)[value].startswith("decimal") else F.col(value).cast(DOUBLE_AMOUNT_TYPE)
+
+
 def as_transactions(df: DataFrame, customer: str, order: str, date: str, value: str,
                     value_type: str | None = None) -> DataFrame:
     """Select and rename the four purchase columns of any table.
@@ -36,12 +41,7 @@ def as_transactions(df: DataFrame, customer: str, order: str, date: str, value:
     Amounts are cast to an exact decimal (``value_type``, or a wide decimal
     for floating-point sources) so sums do not depend on row order.
     """
-    amount = F.col(value)
-    dtype = dict(df.dtypes)[value]
-    if value_type:
-        amount = amount.cast(value_type)
-    elif not dtype.startswith("decimal"):
-        amount = amount.cast(DOUBLE_AMOUNT_TYPE)
+    amount = F.col(value).cast(value_type) if value_type else exact_amount(df, value)
     return df.select(
         F.col(customer).alias("customer_id"),
         F.col(order).alias("order_id"),
@@ -71,12 +71,13 @@ def order_transactions(orders: DataFrame) -> DataFrame:
 
 
 def lineitem_transactions(lineitem: DataFrame, orders: DataFrame) -> DataFrame:
-    """Order lines joined to their orders: several rows per order.
+    """Order lines summed per order and joined to their orders.
 
-    Both sides are large and keyed by order, so the join is left to the
-    planner (sort-merge, or broadcast when AQE measures one side small).
+    Both sides are large and keyed by order.  The sum comes first, so the join
+    reuses its partitioning and carries one row per order.
     """
-    lines = lineitem.select("l_orderkey", "l_extendedprice")
+    amount = exact_amount(lineitem, "l_extendedprice")
+    lines = lineitem.groupBy("l_orderkey").agg(F.sum(amount).alias("l_extendedprice"))
     heads = orders.select("o_orderkey", "o_custkey", "o_orderdate")
     joined = lines.join(heads, lines.l_orderkey == heads.o_orderkey, "inner")
     return as_transactions(joined, "o_custkey", "l_orderkey", "o_orderdate", "l_extendedprice")

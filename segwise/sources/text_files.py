@@ -17,17 +17,17 @@ from segwise.sources import segment_files as SF
 from segwise.sources import transaction_files as TF
 
 
-def read_lines(spark: SparkSession, path: str, max_files: int = 100_000) -> DataFrame:
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text lines of every file under ``path`` with a per-file ``file_id`` and ``line_no``.
 
-    ``file_id`` is a 64-bit hash of the file's path; ``max_files`` bounds the
-    number of files and so the size of the broadcast line-offset table.
+    ``file_id`` is a 64-bit hash of the file's path.  The number of files decides
+    whether the table of line offsets is small enough to be broadcast.
     """
     raw = spark.read.option("lineSep", "\n").text(path)
     tagged = raw.select(F.col("_metadata.file_path").alias("file_name"),
                         F.monotonically_increasing_id().alias("_order"), F.col("value").alias("line"))
     tagged = tagged.withColumn("file_id", F.xxhash64("file_name"))
-    ranked = rank_rows(tagged, ["file_id"], ["_order"], group_count=max_files)
+    ranked = rank_rows(tagged, ["file_id"], ["_order"], group_count=len(raw.inputFiles()))
     return ranked.select("file_id", "file_name", (F.col("rank") + 1).cast("int").alias("line_no"), "line")
 
 

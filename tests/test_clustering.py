@@ -107,3 +107,13 @@ def test_hand_made_cases(spark):
         C.fit_kmeans(few, k=5, restarts=2)
     labels = C.rank_labels([(1.0, 0, 0), (1.0 + 1e-12, 0, 0), (3.0, 0, 0)], [0, 1, 2])
     assert labels == {2: (1, "Champions"), 0: (2, "Loyal"), 1: (3, "At Risk")}
+
+
+def test_a_centroid_without_customers_moves_only_when_asked(spark):
+    triples = [(1, 1, 1), (1, 1, 2), (5, 5, 5), (5, 5, 4), (3, 1, 5)]
+    points = C.score_points(spark.createDataFrame(triples, "r_score int, f_score int, m_score int"))
+    std = C.Standardizer.from_points(points)
+    start = [(0.0, 0.0, 0.0), (-1.0, -1.0, -1.0), (90.0, 90.0, 90.0), (91.0, 91.0, 91.0), (92.0, 92.0, 92.0)]
+    stays, moves = C.lloyd_from(points, start, std), C.lloyd_from(points, start, std, refill=True)
+    assert stays.centroids[2:] == start[2:]
+    assert [s[0] for s in moves.sums] == [1] * 5 and moves.cost == pytest.approx(0)
