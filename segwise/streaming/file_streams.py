@@ -13,6 +13,7 @@ from pyspark.sql.types import (BooleanType, DecimalType, DoubleType, IntegerType
                                StructField, StructType, TimestampNTZType)
 
 from segwise.operators import reports as R
+from segwise.operators.scoring import materialize
 from segwise.operators.segments import ActionCatalog
 from segwise.sources import segment_files as SF
 from segwise.sources import transaction_files as TF
@@ -53,9 +54,10 @@ def start_transaction_ingest(spark: SparkSession, lines: DataFrame, base: str, c
             return
         fresh = _fresh_lines(batch, log, "files").persist()
         try:
+            rows, rejects = TF.parse_with_quarantine(fresh, materialize)
             log.write_batch(batch_id, {
-                "rows": TF.parse_transaction_files(fresh),
-                "rejects": TF.transaction_file_rejects(fresh),
+                "rows": rows,
+                "rejects": rejects,
                 "files": fresh.select("file_id").distinct(),
             })
         finally:
@@ -77,9 +79,10 @@ def start_segment_report_stream(spark: SparkSession, lines: DataFrame, actions:
             return
         fresh = _fresh_lines(batch, log, "validation").persist()
         try:
+            validation = materialize(SF.validate_segment_files(fresh))
             log.write_batch(batch_id, {
-                "validation": SF.validate_segment_files(fresh),
-                "report": R.segment_report(SF.read_segment_files(fresh), catalog),
+                "validation": validation,
+                "report": R.segment_report(SF.read_segment_files(fresh, validation), catalog),
             })
         finally:
             fresh.unpersist()

@@ -64,8 +64,7 @@ class MetricsStore:
         if not todo:
             return False
         metrics, seen = self._state()
-        batch = purchases.where(F.col("ingest_day").isin([dt.date.fromisoformat(d) for d in todo])
-                                & F.col("customer_id").isNotNull())
+        batch = landed_on(purchases, [dt.date.fromisoformat(d) for d in todo]).where(F.col("customer_id").isNotNull())
         pairs = (batch.where(F.col("order_id").isNotNull()).select("customer_id", "order_id").distinct()
                  .join(seen, ["customer_id", "order_id"], "left_anti"))
         new_orders = pairs.groupBy("customer_id").agg(F.count(F.lit(1)).alias("new_orders"))
@@ -95,7 +94,19 @@ class MetricsStore:
             F.coalesce(F.col("monetary"), F.lit(0).cast(self.value_type)).alias("monetary"))
 
 
+def landed_on(purchases: DataFrame, days: list) -> DataFrame:
+    """Purchases that landed on one of ``days``.
+
+    The range of landing times reaches the scan, which skips all other files and
+    row groups; a condition on the computed day alone would not.
+    """
+    after = max(days) + dt.timedelta(days=1)
+    return purchases.where((F.col("ingested_at") >= F.lit(min(days))) & (F.col("ingested_at") < F.lit(after))
+                           & F.col("ingest_day").isin(days))
+
+
 def with_ingest_day(raw: DataFrame) -> DataFrame:
-    """Canonical purchases plus the calendar day their row landed."""
+    """Canonical purchases plus the time and the calendar day their row landed."""
     return raw.select(F.col("customer_id"), F.col("order_id"), F.col("purchase_date").alias("purchase_ts"),
-                      F.col("order_value").alias("value"), F.to_date("ingested_at").alias("ingest_day"))
+                      F.col("order_value").alias("value"), "ingested_at",
+                      F.to_date("ingested_at").alias("ingest_day"))

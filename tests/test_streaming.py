@@ -11,7 +11,7 @@ from segwise.operators.metrics import metrics_output
 from segwise.plans import exports, rfm
 from segwise.sources.tables import purchase_transactions, read_table
 from segwise.streaming import file_streams as FS
-from segwise.streaming.incremental import MetricsStore, with_ingest_day
+from segwise.streaming.incremental import MetricsStore, landed_on, with_ingest_day
 from segwise.streaming.metrics_stream import (compact_metrics_table, read_metrics_table, running_metrics,
                                                start_metrics_stream)
 from tests.conftest import assert_same_rows, scale_dir, spark_rows
@@ -103,3 +103,11 @@ def test_segment_report_stream_matches_batch(spark):
                      spark_rows(exports.segment_report_job(spark, data_dir)))
     assert_same_rows(spark_rows(FS.read_output(spark, out, "validation", FS.VALIDATION_SCHEMA)),
                      spark_rows(exports.segment_file_validation(spark, data_dir)))
+
+
+def test_a_merge_reads_only_its_days(spark):
+    purchases = with_ingest_day(read_table(spark, scale_dir("sf0.001"), "customer_transactions"))
+    day = purchases.agg(F.max("ingest_day")).first()[0]
+    plan = landed_on(purchases, [day])._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(ingested_at" in plan and "LessThan(ingested_at" in plan
+    assert landed_on(purchases, [day]).count() == purchases.where(F.col("ingest_day") == day).count() > 0
