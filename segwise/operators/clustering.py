@@ -172,7 +172,7 @@ class Fit:
     iterations: int
     restart: int = 0
     seed: int | None = None
-    restarts: list = field(default_factory=list)  # per restart: dict(restart, seed, cost, iterations)
+    restarts: list = field(default_factory=list)  # per restart: dict(restart, seed, cost, iterations, centroids)
     points: DataFrame | None = None  # weighted distinct points the fit ran on
 
 
@@ -298,18 +298,23 @@ def fit_kmeans(scores: DataFrame, k: int = 5, restarts: int = 20, seed: int = 42
     """
     raw = score_points(scores)
     std = std or Standardizer.from_points(raw)
-    points = weighted_points(raw, std)
+    return fit_points(raw, std, k, restarts, seed), std
+
+
+def fit_points(points: DataFrame, std: Standardizer, k: int, restarts: int, seed: int) -> Fit:
+    """:func:`fit_kmeans` over :func:`score_points` output."""
+    points = weighted_points(points, std)
     if count_distinct_points(points) < k:
         raise TooFewPointsError(f"fewer than {k} distinct score triples")
     seeds = [seed + i for i in range(restarts)]
     starts = kmeans_plus_plus(points, std, k, seeds)
     runs = _lloyd(points, std, starts, refill=True)
-    summary = [dict(restart=r, seed=seeds[r], cost=runs[r][2], iterations=runs[r][3]) for r in sorted(runs)]
+    summary = [dict(restart=r, seed=seeds[r], cost=runs[r][2], iterations=runs[r][3], centroids=runs[r][0]) for r in sorted(runs)]
     best = min(sorted(runs), key=lambda r: (runs[r][2], r))
     cents, sums, cost, iterations = runs[best]
     fit = Fit(cents, sums, cost, iterations, best, seeds[best], summary)
     fit.points = points
-    return fit, std
+    return fit
 
 
 def lloyd_from(points: DataFrame, initial: list, std: Standardizer, refill: bool = False) -> Fit:

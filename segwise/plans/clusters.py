@@ -7,20 +7,23 @@ with k-means++ and keeps the best of 20 restarts.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segwise.functions.numbers import half_up, half_up_ratio
 from segwise.operators import clustering as C
 from segwise.operators import scoring as S
 from segwise.operators.segments import with_rule_segments
+from segwise.plans.outputs import publish_reports
 from segwise.plans.rfm import metrics_table
 
 K = 5
 RESTARTS = 20
 SEED = 42
+CLUSTER_COUNTS = range(2, 11)
 
 
 @dataclass
@@ -196,3 +199,58 @@ def kmeans_on_ntile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """K-means on equal-count scores, clusters named by rank."""
     ks = kmeans_segments(S.ntile_scores(metrics_table(spark, data_dir)))
     return assign_segments(ks).select("customer_id", "r_score", "f_score", "m_score", "cluster", "segment")
+
+
+# ---------------------------------------------------------------- how good and how stable the clusters are
+
+def stable_segments(scores: DataFrame, k: int = K, restarts: int = RESTARTS, seed: int = SEED) -> DataFrame:
+    """``scores`` with the best restart's ``segment`` and ``restarts_kept``, the restarts that give the same name.
+
+    Names are worked out on the at most 125 distinct score triples and joined back.
+    """
+    fit, _ = C.fit_kmeans(scores, k, restarts, seed)
+
+    def name(centroids: list) -> Column:
+        # Equal sums rank by recency, then frequency, as rank_labels puts earlier centroids first.
+        ordered = sorted(centroids, key=lambda c: (-round(c[0], 9), -round(c[1], 9)))
+        index, _ = C.nearest([F.col(c) for c in C.Z_COLS], C.centroid_constant(ordered))
+        return F.element_at(C.label_map(C.rank_labels(ordered, list(range(k)))), index)
+
+    named = fit.points.select(*C.SCORE_COLS, name(fit.centroids).alias("segment"),
+                              F.array(*[name(run["centroids"]) for run in fit.restarts]).alias("names"))
+    kept = F.size(F.filter("names", lambda other: other == F.col("segment")))
+    return scores.join(F.broadcast(named.select(*C.SCORE_COLS, "segment", kept.alias("restarts_kept"))), list(C.SCORE_COLS))
+
+
+def cluster_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In how many of the 20 k-means restarts each customer keeps its segment; the mean share is published as a report."""
+    segments = stable_segments(_quantile_scores(spark, data_dir))
+    share = segments.agg((F.avg("restarts_kept") / RESTARTS).alias("mean_share_kept"))
+    publish_reports(spark, "cluster_stability", {"mean_share_kept": share}, data_dir)
+    return segments.select("customer_id", *C.SCORE_COLS, "segment", "restarts_kept")
+
+
+def compare_cluster_counts(scores: DataFrame, counts: range = CLUSTER_COUNTS, restarts: int = RESTARTS,
+                           seed: int = SEED) -> DataFrame:
+    """Cost, silhouette and smallest cluster of the best k-means fit for each number of clusters.
+
+    The fits are series of small jobs over the distinct score triples; they run side by side.
+    """
+    points = C.score_points(scores)
+    std = C.Standardizer.from_points(points)
+    if points.count() < max(counts):
+        raise C.TooFewPointsError(f"fewer than {max(counts)} distinct score triples")
+
+    def fitted(k: int) -> tuple:
+        fit = C.fit_points(points, std, k, restarts, seed)
+        found = C.silhouette(fit.points, fit.centroids, k).first()
+        return k, found["customers"], fit.cost, found["silhouette"], min(total[0] for total in fit.sums)
+
+    with ThreadPoolExecutor(len(counts)) as pool:
+        rows = list(pool.map(fitted, counts))
+    return scores.sparkSession.createDataFrame(rows, "k int, customers bigint, cost double, silhouette double, smallest_cluster bigint")
+
+
+def cluster_count_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well two to ten clusters separate the customers."""
+    return compare_cluster_counts(_quantile_scores(spark, data_dir))
