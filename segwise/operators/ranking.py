@@ -15,6 +15,8 @@ instance per snapshot date).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,14 +70,36 @@ def rank_rows(df: DataFrame, partition_cols: list[str], order_cols: list[str],
             .drop("_pid", "_li", "_first", "_offset"))
 
 
-def ntile_bucket(rank: Column, n: Column, tiles: int) -> Column:
-    """Bucket 1..tiles of a 0-based rank, as SQL ``NTILE`` assigns it.
+def values_at_ranks(rows: DataFrame, keys: list[str], ranks: Callable[[Column], Column], shares: list[float],
+                    group_count: int, accuracy: int = 10_000) -> DataFrame:
+    """The values at a few ranks of each group, exactly and without sorting the rows.
+
+    ``rows`` has ``keys`` and ``value``; ``ranks`` gives an array of 0-based ranks
+    for a group's number of rows, near the given ``shares`` of it.  Returns
+    ``keys``, ``n`` (rows of the group), ``rank``, ``value`` and ``below`` (rows
+    with a smaller value).  ``group_count`` bounds the number of groups.
 
-    With ``b, e = divmod(n, tiles)`` the first ``e`` buckets hold ``b + 1`` rows
-    and the rest ``b``.
+    A sketch of each group proposes values a little below and above each share.
+    They split the group into ranges whose rows are counted exactly, so it is
+    certain which range holds a rank, and only the distinct values of these
+    narrow ranges are counted one by one.
     """
-    b = F.floor(n / F.lit(tiles)).cast("bigint")
-    e = n - b * F.lit(tiles)
-    big = e * (b + 1)
-    return F.when(rank < big, F.floor(rank / (b + 1)) + 1) \
-        .otherwise(e + F.floor((rank - big) / F.greatest(b, F.lit(1))) + 1).cast("int")
+    margin = 3 / accuracy
+    probes = sorted({min(1.0, max(0.0, share + step)) for share in shares for step in (-margin, margin)})
+    bounds = rows.groupBy(*keys).agg(F.percentile_approx("value", probes, accuracy).alias("_bounds"))
+    ranged = (rows.join(broadcast_bounded(bounds, group_count), keys)
+              .select(*keys, "value", sum((F.col("_bounds")[i] < F.col("value")).cast("int") for i in range(len(probes))).alias("_range")))
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = ranged.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_rows")).select(
+        *keys, "_range", "_rows", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_rows").over(Window.partitionBy(*keys)).alias("n"))
+    wanted = (counts.withColumn("_ranks", F.filter(ranks(F.col("n")), lambda rank: (rank >= F.col("_before"))
+                                                   & (rank < F.col("_before") + F.col("_rows"))))
+              .where(F.size("_ranks") > 0).select(*keys, "_range", "_before", "n", "_ranks"))
+    smaller = Window.partitionBy(*keys, "_range").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    values = (ranged.join(broadcast_bounded(wanted, group_count * (len(probes) + 1)), [*keys, "_range"])
+              .groupBy(*keys, "_range", "value").agg(F.count(F.lit(1)).alias("_rows"), *[F.any_value(c).alias(c) for c in ("_before", "n", "_ranks")])
+              .withColumn("below", F.col("_before") + F.coalesce(F.sum("_rows").over(smaller), F.lit(0))))
+    return (values.withColumn("rank", F.explode("_ranks"))
+            .where((F.col("rank") >= F.col("below")) & (F.col("rank") < F.col("below") + F.col("_rows")))
+            .select(*keys, "n", "rank", "value", "below"))

@@ -7,12 +7,11 @@ Two scorers:
 * value-based (``quantile_scores``): bins cut at the interpolated 20/40/60/80%
   quantiles, right-closed, so equal values always share a score.
 
-Equal-count scores read exact ranks from
-:func:`segwise.operators.ranking.rank_rows`.  Quantile edges need only the
-values at the ranks around ``p * (n - 1)``; a sketch brackets those ranks and a
-second aggregation reads the exact values inside the brackets, so no task ever
-holds all values of a metric and no rows are shuffled.  5 is always best:
-recency is ranked descending.
+Neither sorts the customers.  Both need only the values at a few ranks, which
+:func:`segwise.operators.ranking.values_at_ranks` reads off exact counts; then
+each customer is scored by comparison.  Where equal values straddle a border of
+two equal-count groups, the customers with that value are ranked by id.  5 is
+always best: recency is ranked descending.
 """
 
 from __future__ import annotations
@@ -22,15 +21,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segwise.functions.constants import json_constant
 from segwise.functions.rules import rf_code
-from segwise.operators.ranking import ntile_bucket, rank_rows
+from segwise.operators.ranking import broadcast_bounded, rank_rows, values_at_ranks
 from segwise.session import shared_dir
 
 TILES = 5
-# Most distinct in-bracket values pulled to the driver; beyond it the exact
-# edges come from the distributed rank table instead.
-MAX_BRACKET_ROWS = 200_000
 
 # (metric name in long form, metrics column, score column, higher value is better)
 METRICS = [
@@ -54,34 +49,37 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def long_metrics(metrics: DataFrame, group_cols: list[str] = ()) -> DataFrame:
-    """One row per customer and metric, with an ascending ``sort_key``.
-
-    A single ``inline`` generator (one pass, no union) stacks the three
-    metrics; recency is negated so that ascending keys put the best last.
-    """
+def _stacked(metrics: DataFrame, columns: list[str], negate: bool) -> DataFrame:
+    """One row per customer and metric: ``columns``, ``metric`` and ``value``, with recency negated if ``negate``."""
     entries = []
     for name, column, _, higher_better in METRICS:
-        key = F.col(column).cast("double")
-        entries.append(F.struct(F.lit(name).alias("metric"),
-                                (key if higher_better else -key).alias("sort_key")))
-    return metrics.select(*group_cols, "customer_id", "recency_days", "frequency", "monetary",
-                          F.inline(F.array(*entries)))
+        value = F.col(column).cast("double")
+        entries.append(F.struct(F.lit(name).alias("metric"), (-value if negate and not higher_better else value).alias("value")))
+    return metrics.where(F.col("recency_days").isNotNull()).select(*columns, F.inline(F.array(*entries)))
 
 
-def rank_metrics(metrics: DataFrame, group_cols: list[str] = (), group_count: int = 1) -> DataFrame:
-    """Exact 0-based rank of every customer in each metric (best last)."""
-    stacked = long_metrics(metrics.where(F.col("recency_days").isNotNull()), list(group_cols))
-    return rank_rows(stacked, list(group_cols) + ["metric"], ["sort_key", "customer_id"],
-                     group_count=group_count * len(METRICS))
+def _borders(metrics: DataFrame, groups: list[str], group_count: int, tiles: int) -> DataFrame:
+    """First customer of each equal-count group but the lowest: (groups, metric, value, customer_id).
+
+    The id is null where all customers with the value belong to the upper group.
+    """
+    keys = [*groups, "metric"]
+    rows = _stacked(metrics, [*groups, "customer_id"], negate=True)
 
+    def starts(n: Column) -> Column:
+        size = F.floor(n / tiles).cast("bigint")
+        return F.array(*[size * j + F.least(F.lit(j), n - size * tiles) for j in range(1, tiles)])
 
-def _pivot_scores(ranked: DataFrame, score: Column, group_cols: list[str]) -> DataFrame:
-    scored = ranked.withColumn("_score", score)
-    aggs = [F.any_value(c).alias(c) for c in ("recency_days", "frequency", "monetary")]
-    aggs += [F.max(F.when(F.col("metric") == name, F.col("_score"))).alias(score_col)
-             for name, _, score_col, _ in METRICS]
-    return scored.groupBy(*group_cols, "customer_id").agg(*aggs)
+    bound = group_count * len(METRICS)
+    found = materialize(values_at_ranks(rows, keys, starts, [j / tiles for j in range(1, tiles)], bound)
+                        .withColumn("place", F.col("rank") - F.col("below")))
+    inside = found.where("place > 0")
+    tied = rows.join(broadcast_bounded(inside.select(*keys, "value").distinct(), bound * (tiles - 1)), [*keys, "value"], "left_semi")
+    ranked = rank_rows(tied, [*keys, "value"], ["customer_id"], bound * (tiles - 1)).withColumnRenamed("rank", "place")
+    split = ranked.join(broadcast_bounded(inside.select(*keys, "value", "place"), bound * (tiles - 1)), [*keys, "value", "place"])
+    whole = found.where("place = 0").withColumn("customer_id", F.lit(None).cast(metrics.schema["customer_id"].dataType))
+    columns = [*keys, "value", "customer_id"]
+    return whole.select(columns).unionByName(split.select(columns))
 
 
 def ntile_scores(metrics: DataFrame, tiles: int = TILES, group_cols: list[str] = (),
@@ -89,135 +87,51 @@ def ntile_scores(metrics: DataFrame, tiles: int = TILES, group_cols: list[str] =
     """Equal-count scores for customers with a dated purchase.
 
     Adds ``r_score, f_score, m_score`` (int); equal values may get different
-    scores, the customer id decides.  ``group_cols`` scores each group (for
-    example each snapshot date) on its own.
+    scores, the customer id decides.  ``group_cols`` scores each of the
+    ``group_count`` groups (for example each snapshot date) on its own.
     """
-    ranked = rank_metrics(metrics, group_cols, group_count)
-    return _pivot_scores(ranked, ntile_bucket(F.col("rank"), F.col("n"), tiles), list(group_cols))
+    groups = list(group_cols) or ["_all"]
+    metrics = materialize(metrics.where(F.col("recency_days").isNotNull()))
+    grouped = metrics if group_cols else metrics.withColumn("_all", F.lit(0))
+    # At most (tiles - 1) borders for each metric in the row of a group.
+    borders = _borders(grouped, groups, group_count, tiles).groupBy(*groups).agg(*[
+        F.collect_list(F.when(F.col("metric") == name, F.struct("value", F.col("customer_id").alias("id")))).alias(f"_{name}")
+        for name, _, _, _ in METRICS])
+    scored = grouped.join(broadcast_bounded(borders, group_count), groups, "left")
 
+    def score(name: str, column: str, higher_better: bool) -> Column:
+        value = F.col(column).cast("double") if higher_better else -F.col(column).cast("double")
+        borders = [F.get(f"_{name}", F.lit(i)) for i in range(tiles - 1)]
+        reached = [(b["value"] < value) | ((b["value"] == value) & (b["id"].isNull() | (b["id"] <= F.col("customer_id")))) for b in borders]
+        return sum((F.when(r, 1).otherwise(0) for r in reached), F.lit(1)).cast("int")
 
-def _edge_positions(n: Column, j: int, tiles: int):
-    scaled = F.lit(j) * (n - 1)
-    low = F.floor(scaled / F.lit(tiles)).cast("bigint")
-    rem = scaled - low * F.lit(tiles)
-    high = F.when(rem > 0, low + 1).otherwise(low)
-    frac = rem.cast("double") / F.lit(float(tiles))
-    return low, high, frac
+    return scored.select(*group_cols, "customer_id", "recency_days", "frequency", "monetary",
+                         *[score(name, column, higher).alias(score_col) for name, column, score_col, higher in METRICS])
 
 
-def ranked_quantile_edges(metrics: DataFrame, tiles: int = TILES) -> DataFrame:
-    """Exact edges read from the full rank table (see :func:`rank_metrics`).
-
-    Edge ``j`` lies at 0-based position ``p * (n - 1)`` with ``p = j / tiles`` of
-    the ascending values and interpolates linearly between the values at the
-    floor and ceiling positions.
-    """
-    ranked = rank_metrics(metrics)
-    asc_rank = F.when(F.col("metric") == "recency_days", F.col("n") - 1 - F.col("rank")) \
-        .otherwise(F.col("rank"))
-    value = F.when(F.col("metric") == "recency_days", -F.col("sort_key")).otherwise(F.col("sort_key"))
-    pos = ranked.select("metric", "n", asc_rank.alias("asc_rank"), value.alias("value"))
-    wanted = None
-    for j in range(1, tiles):
-        low, high, _ = _edge_positions(F.col("n"), j, tiles)
-        hit = (F.col("asc_rank") == low) | (F.col("asc_rank") == high)
-        wanted = hit if wanted is None else (wanted | hit)
-    picked = pos.where(wanted)
-    aggs = []
-    for j in range(1, tiles):
-        low, high, frac = _edge_positions(F.col("n"), j, tiles)
-        lo_v = F.max(F.when(F.col("asc_rank") == low, F.col("value")))
-        hi_v = F.max(F.when(F.col("asc_rank") == high, F.col("value")))
-        aggs.append(F.struct(F.lit(j).alias("edge"),
-                             (lo_v + (hi_v - lo_v) * F.max(frac)).alias("edge_value")))
-    return (picked.groupBy("metric").agg(F.array(*aggs).alias("_edges"))
-            .select("metric", F.inline("_edges"))
-            .select("metric", F.col("edge").cast("int"), F.col("edge_value").cast("double")))
-
-
-def _stacked_values(metrics: DataFrame) -> DataFrame:
-    entries = [F.struct(F.lit(name).alias("metric"), F.col(column).cast("double").alias("value"))
-               for name, column, _, _ in METRICS]
-    return metrics.where(F.col("recency_days").isNotNull()).select(F.inline(F.array(*entries)))
-
-
-def _edge_value(low_v, high_v, rem: int, tiles: int) -> float:
-    return low_v + (high_v - low_v) * (float(rem) / float(tiles))
-
-
-def quantile_edges(metrics: DataFrame, tiles: int = TILES, accuracy: int = 100_000) -> DataFrame:
-    """The ``tiles - 1`` inner quantile edges of each metric, exactly.
+def quantile_edges(metrics: DataFrame, tiles: int = TILES) -> DataFrame:
+    """The ``tiles - 1`` inner quantile edges of each metric, exactly: (metric, edge, edge_value).
 
     Edge ``j`` lies at 0-based position ``p * (n - 1)``, ``p = j / tiles``, of the
     ascending values and interpolates linearly between the values at the floor
-    and ceiling positions.  Two aggregation passes, no shuffle of rows:
-
-    1. a Greenwald-Khanna sketch (``percentile_approx``) brackets every needed
-       rank between two values, with rank error at most ``n / accuracy``;
-    2. per bracket, the exact count of smaller values and a histogram of the
-       values inside it, which holds at most about ``6 n / accuracy + 2``
-       distinct values.
-
-    The needed ranks are then read off on the driver.  If a bracket ever misses
-    its rank, the exact rank table is used instead.
+    and ceiling positions.
     """
-    spark = metrics.sparkSession
-    values = _stacked_values(metrics)
-    delta = 3.0 / accuracy
-    probes = sorted({min(1.0, max(0.0, j / tiles + d)) for j in range(1, tiles) for d in (-delta, delta)})
-    first = (values.groupBy("metric")
-             .agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("value", probes, accuracy).alias("q"))
-             .collect())  # one row per metric
-    brackets, counts = [], {}
-    for row in first:
-        counts[row["metric"]] = row["n"]
-        qs = dict(zip(probes, row["q"]))
-        for j in range(1, tiles):
-            lo_p, hi_p = max(0.0, j / tiles - delta), min(1.0, j / tiles + delta)
-            brackets.append((row["metric"], j, float(qs[lo_p]), float(qs[hi_p])))
-    if not brackets:
-        return spark.createDataFrame([], "metric string, edge int, edge_value double")
-    by_metric: dict = {}
-    for m, j, lo, hi in brackets:
-        by_metric.setdefault(m, []).append({"edge": j, "lo": lo, "hi": hi})
-    table = json_constant(by_metric, "map<string,array<struct<edge:int,lo:double,hi:double>>>")
-    hits = values.select("metric", "value", F.explode(F.element_at(table, F.col("metric"))).alias("b")) \
-        .where(F.col("value") <= F.col("b.hi"))
-    second = (hits.groupBy("metric", F.col("b.edge").alias("edge"),
-                           F.when(F.col("value") < F.col("b.lo"), F.lit(None)).otherwise(F.col("value")).alias("v"))
-              .agg(F.count(F.lit(1)).alias("c"))
-              .limit(MAX_BRACKET_ROWS + 1)
-              .collect())  # per bracket: one 'below' row plus the distinct values inside it
-    if len(second) > MAX_BRACKET_ROWS:
-        return ranked_quantile_edges(metrics, tiles)
-    below, inside = {}, {}
-    for row in second:
-        key = (row["metric"], row["edge"])
-        if row["v"] is None:
-            below[key] = row["c"]
-        else:
-            inside.setdefault(key, []).append((row["v"], row["c"]))
-    out = []
-    for metric, j, _, _ in brackets:
-        n = counts[metric]
-        scaled = j * (n - 1)
-        low_rank, rem = divmod(scaled, tiles)
-        high_rank = low_rank + (1 if rem else 0)
-        start = below.get((metric, j), 0)
-        hist = sorted(inside.get((metric, j), []))
-
-        def at(rank, start=start, hist=hist):
-            seen = start
-            for v, c in hist:
-                if rank < seen + c:
-                    return v
-                seen += c
-            return None
-
-        if low_rank < start or at(low_rank) is None or at(high_rank) is None:
-            return ranked_quantile_edges(metrics, tiles)
-        out.append((metric, j, _edge_value(at(low_rank), at(high_rank), rem, tiles)))
-    return spark.createDataFrame(out, "metric string, edge int, edge_value double")
+    edges = range(1, tiles)
+
+    def around(n: Column) -> Column:
+        low = [F.floor((n - 1) * j / tiles).cast("bigint") for j in edges]
+        return F.array_distinct(F.array(*low, *[F.least(rank + 1, n - 1) for rank in low]))
+
+    found = values_at_ranks(_stacked(metrics, [], negate=False), ["metric"], around, [j / tiles for j in edges], len(METRICS))
+    values = found.groupBy("metric").agg(F.max("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("rank", "value"))).alias("at"))
+    parts = []
+    for j in edges:
+        scaled = (F.col("n") - 1) * j
+        low = F.floor(scaled / tiles).cast("bigint")
+        value, following = F.element_at("at", low), F.element_at("at", F.least(low + 1, F.col("n") - 1))
+        share = (scaled - low * tiles).cast("double") / F.lit(float(tiles))
+        parts.append(F.struct(F.lit(j).alias("edge"), (value + (following - value) * share).alias("edge_value")))
+    return values.select("metric", F.inline(F.array(*parts)))
 
 
 def approx_quantile_edges(metrics: DataFrame, tiles: int = TILES,

@@ -82,8 +82,7 @@ def snapshot_metrics(tx: DataFrame, as_of_dates: list) -> DataFrame:
 
 def snapshot_segments(tx: DataFrame, as_of_dates: list) -> DataFrame:
     """Equal-count scores and rule segment of each customer at each date."""
-    metrics = S.materialize(snapshot_metrics(tx, as_of_dates))
-    scores = S.ntile_scores(metrics, group_cols=["as_of"], group_count=len(as_of_dates))
+    scores = S.ntile_scores(snapshot_metrics(tx, as_of_dates), group_cols=["as_of"], group_count=len(as_of_dates))
     return with_rule_segments(scores)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from segwise.functions.rules import rule_segment
 from segwise.operators import metrics as M
 from segwise.operators import scoring as S
+from segwise.operators.ranking import values_at_ranks
 
 
 def _metrics(spark, column, values):
@@ -26,10 +27,7 @@ def _scores(df, score):
     return [r[score] for r in df.orderBy("customer_id").collect()]
 
 
-@pytest.mark.parametrize("exact_ranks", [False, True])
-def test_remainders_and_ties(spark, exact_ranks, monkeypatch):
-    if exact_ranks:
-        monkeypatch.setattr(S, "quantile_edges", S.ranked_quantile_edges)
+def test_remainders_and_ties(spark):
     money = _metrics(spark, "monetary", [10, 20, 30, 40, 50, 60, 70])
     assert _scores(S.ntile_scores(money), "m_score") == [1, 1, 2, 2, 3, 4, 5]
     assert _scores(S.quantile_scores(money), "m_score") == [1, 1, 2, 3, 4, 5, 5]
@@ -45,6 +43,33 @@ def test_remainders_and_ties(spark, exact_ranks, monkeypatch):
     assert len(kept.collect()) == 10
 
 
+@pytest.mark.parametrize("rows, accuracy", [(3, 100), (1000, 100), (5003, 20)])
+def test_values_at_ranks_equal_a_sort(spark, rows, accuracy):
+    # Made-up values: a third are equal, the others spread out.
+    df = spark.range(rows).select((F.col("id") % 2).alias("g"), F.when(F.col("id") % 3 == 0, 50.0).otherwise(
+        F.pmod(F.xxhash64("id"), F.lit(997)).cast("double")).alias("value"))
+    shares = [0.2, 0.5, 0.8]
+    found = values_at_ranks(df, ["g"], lambda n: F.array(*[F.floor(n * share).cast("bigint") for share in shares]), shares, 2, accuracy).collect()
+    expected = set()
+    for g in (0, 1):
+        values = sorted(row["value"] for row in df.where(f"g = {g}").collect())
+        for share in shares:
+            rank = int(len(values) * share)
+            expected.add((g, len(values), rank, values[rank], sum(v < values[rank] for v in values)))
+    assert {tuple(row) for row in found} == expected
+
+
+def test_equal_count_scores_with_a_hot_value_equal_a_sort(spark):
+    # Made-up customers: two thirds bought once.
+    df = spark.range(2003).select(F.md5(F.col("id").cast("string")).alias("customer_id"), (F.col("id") % 50).alias("recency_days"),
+                                  F.greatest(F.col("id") % 9 - 4, F.lit(1)).alias("frequency"), F.col("id").cast("decimal(12,2)").alias("monetary"))
+    ordered = [row["customer_id"] for row in df.orderBy("frequency", "customer_id").collect()]
+    scores = {row["customer_id"]: row["f_score"] for row in S.ntile_scores(df).collect()}
+    size, more = divmod(len(ordered), 5)
+    expected = [score for score in range(1, 6) for _ in range(size + (score <= more))]
+    assert [scores[customer] for customer in ordered] == expected
+
+
 def test_rules_over_all_triples(spark):
     triples = spark.createDataFrame([(r, f, m) for r in range(1, 6) for f in range(1, 6) for m in range(1, 6)],
                                     "r int, f int, m int")
