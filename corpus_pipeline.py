@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segwise.llm.contamination import without_benchmark
-from segwise.llm.mixing import mixed_words
+from segwise.llm.mixing import mixed_documents
 from segwise.llm.near_duplicates import near_duplicates
 from segwise.llm.quality import quality_scores
 from segwise.llm.sharding import sharded
@@ -46,11 +46,7 @@ def free_of_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights."""
-    taken = mixed_words(docs).where("size > 0").select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("_copies"))
-    wanted = small_side(stored(taken.where("_copies <> 1").dropDuplicates(["doc_id"]), "copies"))
-    copies = F.coalesce("_copies", F.lit(1))
-    return (docs.join(wanted, "doc_id", "left").withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
-            .where("_copy <= coalesce(_copies, 1)").select(docs.columns))
+    return mixed_documents(docs)
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -70,6 +70,20 @@ def _ends(sized: DataFrame, targets: DataFrame) -> DataFrame:
         F.col("prefix") + F.when(F.col("open") * 2 >= F.col("words"), 1).otherwise(0), PLACE_BITS - STEP_BITS * level).alias("end"))
 
 
+def _place() -> Column:
+    """A document's fixed random place."""
+    return F.shiftrightunsigned(F.xxhash64("doc_id", F.crc32(F.col("text").cast("binary"))), 64 - PLACE_BITS)
+
+
+def _sized_with_ends(documents: DataFrame, weights: tuple[int, ...], most: int) -> tuple[DataFrame, DataFrame]:
+    """The documents' words and places, and the ends of their sources (key)."""
+    sized = stored(documents.select("doc_id", F.col("source").cast("string").alias("source"),
+                                    F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
+                                    _place().alias("place")), "sizes")
+    ends = _ends(sized, source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most))
+    return sized, small_side(ends.withColumnRenamed("source", "key"))
+
+
 def mixed_words(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST) -> DataFrame:
     """How many words of each document the mix takes, repeats counted.
 
@@ -79,12 +93,21 @@ def mixed_words(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most:
     of ``size``.  A null source is a source of its own.  Equal rows have one
     place and are taken equally often; reruns take the same documents.
     """
-    place = F.shiftrightunsigned(F.xxhash64("doc_id", F.crc32(F.col("text").cast("binary"))), 64 - PLACE_BITS)
-    sized = stored(documents.select("doc_id", F.col("source").cast("string").alias("source"),
-                                    F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
-                                    place.alias("place")), "sizes")
-    ends = _ends(sized, source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most))
-    ends = small_side(ends.withColumnRenamed("source", "key"))
+    sized, ends = _sized_with_ends(documents, weights, most)
     return sized.join(ends, F.col("source").eqNullSafe(F.col("key"))).select(
         "doc_id", "source", "size", "source_size", "target",
         (F.col("size") * (F.col("rounds") + (F.col("place") < F.col("end")).cast("int"))).cast("bigint").alias("taken"))
+
+
+def mixed_documents(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST) -> DataFrame:
+    """The documents themselves, each as often as ``mixed_words`` takes it.
+
+    Documents that the mix does not take are left out.  Those without words
+    count towards no target and stay once.  Every row is decided by its own
+    place, so null and repeated ids are mixed like all others.
+    """
+    _, ends = _sized_with_ends(documents, weights, most)
+    ends = ends.select(F.struct("key", "rounds", "end").alias("_mix"))
+    copies = F.when(F.col("text").rlike(WORD), F.col("_mix.rounds") + (_place() < F.col("_mix.end")).cast("int")).otherwise(1)
+    return (documents.join(ends, F.col("source").cast("string").eqNullSafe(F.col("_mix.key")))
+            .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies.cast("int")))).select(documents.columns))

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from corpus_pipeline import mixed_sources
 from segwise.llm.contamination import benchmark_matches, words_hit
 from segwise.llm.dialogues import rotated_dialogues
 from segwise.llm.embeddings import near_duplicate_vectors
@@ -77,6 +78,17 @@ def test_mix_meets_targets_and_repeats(spark, docs):
     assert sum({row["source"]: row["target"] for row in rows}.values()) == pytest.approx(sum(row["size"] for row in rows))
 
 
+def test_mixed_sources_come_near_their_targets(spark, docs):
+    rows = [(None if i % 7 == 0 else i // 2, *row[1:]) for i, row in enumerate(docs[:72])]  # null and repeated ids
+    df = spark.createDataFrame([*rows, (99, None, "a", 0.5, 1)], DOCS)
+    targets = {row["source"]: (row["source_size"], row["target"]) for row in mixed_words(df).collect()}
+    kept = mixed_sources(spark, df, "").collect()
+    for source, (size, target) in targets.items():
+        assert abs(sum(len((row["text"] or "").split()) for row in kept if row["source"] == source) - target) <= 120
+    assert any(target < size for size, target in targets.values())
+    assert [row["doc_id"] for row in kept if row["text"] is None] == [99]
+
+
 def test_shards_are_even_and_positions_gapless(spark, docs):
     rows = shard_index(spark.createDataFrame(docs[:72], DOCS), 4).collect()
     sizes = [sum(row["size"] for row in rows if row["shard"] == k) for k in range(4)]
