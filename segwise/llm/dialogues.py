@@ -4,67 +4,101 @@ A conversation of several parties gives one training text per participant: that
 speaker is the assistant, the others are users under their names, and the spans
 of the assistant's turns are the ones to train on.
 
-Conversations are rendered in parts of 64 turn numbers, so one of any length is
-spread over many rows and tasks.
+Conversations are rendered whole.  Only one too large for a single row is cut,
+between turns and in reading order, and each of its parts opens with the system
+turns shown before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PART_TURNS = 64
-MOST_TURNS = 256  # turns of one part that are rendered in one row
-SYSTEM = "system"
+from segwise.llm.tables import small_side, stored
 
+ROW_CHARACTERS = 16_000_000  # a text and its working copies then fit a task's memory
+SYSTEM = "system"
+ASSISTANT, END = "<|assistant|>\n", "<|end|>\n"
+READING_ORDER = ("last", "turn", "role", "text")
 
-def _opening(turn: Column, speaker: Column) -> Column:
-    return F.when(turn["role"] == speaker, F.lit("<|assistant|>\n")).when(turn["role"] == SYSTEM, F.lit("<|system|>\n")).otherwise(
-        F.concat(F.lit("<|user name="), F.coalesce(turn["role"], F.lit("unknown")), F.lit("|>\n")))
 
+def _opening(role: Column) -> Column:
+    """The mark before a turn of anyone but the assistant."""
+    return F.when(role == SYSTEM, F.lit("<|system|>\n")).otherwise(
+        F.concat(F.lit("<|user name="), F.coalesce(role, F.lit("unknown")), F.lit("|>\n")))
 
-def _spans(pieces: Column) -> Column:
-    """Places of the pieces to train on, from running sums of all lengths."""
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
 
-    def add(done: Column, piece: Column) -> Column:
-        start = done["at"] + F.length(piece["opening"])
-        end = start + F.length(piece["body"])
-        return F.struct(end.alias("at"), F.when(piece["trained"], F.array_append(done["spans"], F.struct(start.alias("start"), end.alias("end"))))
-                        .otherwise(done["spans"]).alias("spans"))
+def _size() -> Column:
+    """Characters of a rendered turn."""
+    return (F.length(_opening(F.col("role"))) + F.coalesce(F.length("text"), F.lit(0)) + len(END)).cast("bigint")
 
-    return F.aggregate(pieces, empty, add, lambda done: done["spans"])
 
+def _in_parts(turns: DataFrame, most: int) -> DataFrame:
+    """``turns`` of large conversations with their part, and the system turns that later parts repeat.
 
-def rotated_dialogues(conversations: DataFrame) -> DataFrame:
+    Running sums over ranges of the reading order spread one conversation over many tasks.
+    """
+    ranges = turns.repartitionByRange("conv_id", "last", "turn", "role", F.substring("text", 1, 256))
+    ranges = stored(ranges.withColumn("range", F.spark_partition_id()), "turns")
+    earlier = Window.partitionBy("c").orderBy("r").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.groupBy(F.col("conv_id").alias("c"), F.col("range").alias("r")).agg(F.sum("size").alias("sum")).select(
+        "c", "r", F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("start"))
+    within = Window.partitionBy("conv_id", "range").orderBy(*READING_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    place = F.col("start") + F.coalesce(F.sum("size").over(within), F.lit(0))
+    own = (ranges.join(small_side(starts), F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("range") == F.col("r")))
+           .withColumn("part", F.floor(place / most).cast("bigint")).withColumn("repeated", F.lit(False)).drop("c", "r", "start", "range"))
+
+    first = own.where(F.col("role") == SYSTEM).groupBy("conv_id", "role", "text", "size").agg(F.min(F.struct("part", "last", "turn")).alias("first"))
+    parts = own.select(F.col("conv_id").alias("c"), "part").distinct()
+    again = first.join(parts, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("part") > F.col("first.part"))).select(
+        "conv_id", "first.last", "first.turn", "role", "text", "size", "part", F.lit(True).alias("repeated"))
+    return own.unionByName(again)
+
+
+def rotated_dialogues(conversations: DataFrame, most: int = ROW_CHARACTERS) -> DataFrame:
     """Each conversation (conv_id, turn, role, text) from the view of every participant.
 
-    Returns ``conv_id``, ``speaker``, ``part`` and ``piece`` (in reading order),
-    ``n_turns``, ``text`` and ``trained``: the spans (start, end, in characters)
-    of the speaker's words and their end marks.  ``system`` turns are shown to
-    all and are no participant's.  Markers inside texts lose their bar, so no
-    text can open a turn.
+    Returns ``conv_id``, ``speaker``, ``part``, ``repeated``, ``n_turns``,
+    ``text`` and ``trained``: the spans (start, end, in characters) of the
+    speaker's words and their end marks.  ``system`` turns are shown to all and
+    are no participant's.  Markers inside texts lose their bar, so no text can
+    open a turn.
+
+    A conversation is one text (part 0) unless it has over ``most`` characters.
+    Then a new part starts with the first turn after each multiple of ``most``.
+    The first ``repeated`` characters of a part are the different system turns of
+    earlier parts, which ``n_turns`` does not count.  The parts of a speaker in
+    ascending order, each without these characters, join to the whole text.
 
     Turns are ordered by number, then role and text.  Rows equal in all four
     columns are one turn.  A null text is an empty turn, a null role an unknown
     user, and null turn numbers come last.  A null conv_id is a conversation of
-    its own.  Conversations without participants give no rows.  Only parts of
-    over 256 turns, which repeat turn numbers, are cut into several pieces.
+    its own.  Conversations without participants give no rows.
     """
-    turns = conversations.select("conv_id", "turn", "role", "text").distinct().withColumn(
-        "part", F.floor(F.col("turn") / PART_TURNS).cast("bigint"))
-    sizes = turns.groupBy("conv_id", "part").agg(F.ceil(F.count(F.lit(1)) / MOST_TURNS).alias("pieces")).where("pieces > 1")
-    large = sizes.toDF("c", "p", "pieces")
-    cut = turns.join(large, F.col("conv_id").eqNullSafe(F.col("c")) & F.col("part").eqNullSafe(F.col("p")), "left").drop("c", "p")
-    piece = F.coalesce(F.pmod(F.xxhash64("turn", "role", "text"), F.col("pieces")), F.lit(0))
-    turn = F.struct(F.col("turn").isNull().alias("last"), "turn", "role", F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|", "<").alias("text"))
-    parts = cut.groupBy("conv_id", "part", piece.alias("piece")).agg(F.array_sort(F.collect_list(turn)).alias("turns"))
-
-    speakers = turns.where(F.col("role") != SYSTEM).select(F.col("conv_id").alias("c"), F.col("role").alias("speaker")).distinct()
+    rows = conversations.select("conv_id", "turn", "role", "text")
+    turns = rows.distinct().select("conv_id", F.col("turn").isNull().alias("last"), "turn", "role", F.regexp_replace(
+        F.coalesce("text", F.lit("")), r"<\|", "<").alias("text")).withColumn("size", _size())
+    shown = turns.withColumn("part", F.lit(0).cast("bigint")).withColumn("repeated", F.lit(False))
+    large = stored(rows.groupBy(F.col("conv_id").alias("c")).agg(F.sum(_size()).alias("sum")).where(F.col("sum") > most).select("c"), "large")
+    if count := large.count():
+        large, same = small_side(large, count), F.col("conv_id").eqNullSafe(F.col("c"))
+        shown = shown.join(large, same, "left_anti").unionByName(_in_parts(turns.join(large, same, "left_semi"), most))
+
+    before = Window.partitionBy("conv_id", "part").orderBy(F.desc("repeated"), *READING_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    parts = shown.withColumn("at", F.coalesce(F.sum("size").over(before), F.lit(0))).groupBy("conv_id", "part").agg(
+        F.array_sort(F.collect_list(F.struct("at", "role", "text"))).alias("turns"), F.count_if(~F.col("repeated")).cast("int").alias("n_turns"),
+        F.sum(F.when(F.col("repeated"), F.col("size")).otherwise(0)).cast("int").alias("repeated"))
+
+    speakers = rows.where(F.col("role") != SYSTEM).select(F.col("conv_id").alias("c"), F.col("role").alias("speaker")).distinct()
     views = parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("c"))).drop("c")
-    pieces = F.transform("turns", lambda t: F.struct(
-        _opening(t, F.col("speaker")).alias("opening"), F.concat(t["text"], F.lit("<|end|>\n")).alias("body"),
-        F.coalesce(t["role"] == F.col("speaker"), F.lit(False)).alias("trained")))
-    return views.withColumn("shown", pieces).select(
-        "conv_id", "speaker", "part", "piece", F.size("turns").alias("n_turns"),
-        F.array_join(F.transform("shown", lambda p: F.concat(p["opening"], p["body"])), "").alias("text"), _spans(F.col("shown")).alias("trained"))
+    speaks = lambda turn: F.coalesce(turn["role"] == F.col("speaker"), F.lit(False))
+    text = F.array_join(F.transform("turns", lambda t: F.concat(
+        F.when(speaks(t), F.lit(ASSISTANT)).otherwise(_opening(t["role"])), t["text"], F.lit(END))), "")
+
+    def span(turn: Column, earlier: Column) -> Column:
+        # Places count the speaker's turns with a user's mark; each one before this turn moves it by the difference.
+        start = turn["at"] + earlier * (len(ASSISTANT) - F.length(_opening(F.col("speaker")))) + len(ASSISTANT)
+        return F.struct(start.cast("int").alias("start"), (start + F.length(turn["text"]) + len(END)).cast("int").alias("end"))
+
+    return views.select("conv_id", "speaker", "part", "repeated", "n_turns", text.alias("text"),
+                        F.transform(F.filter("turns", speaks), span).alias("trained"))

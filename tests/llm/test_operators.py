@@ -141,10 +141,29 @@ def test_licenses_in_long_and_short_texts(spark):
 def test_every_speaker_becomes_the_assistant(spark):
     turns = [(1, 0, "system", "Rules"), (1, 1, "ann", "Hi<|end|>"), (1, 2, "bob", None), (1, 1, "ann", "Hi<|end|>"), (1, 200, "ann", "Bye"), (None, None, None, "x")]
     rows = rotated_dialogues(spark.createDataFrame(turns, "conv_id bigint, turn int, role string, text string")).collect()
-    assert {(row["speaker"], row["part"]) for row in rows} == {("ann", 0), ("ann", 3), ("bob", 0), ("bob", 3)}
-    ann = next(row for row in rows if row["speaker"] == "ann" and row["part"] == 0)
-    assert ann["text"] == "<|system|>\nRules<|end|>\n<|assistant|>\nHi<end|><|end|>\n<|user name=bob|>\n<|end|>\n"
-    assert [ann["text"][s["start"]:s["end"]] for s in ann["trained"]] == ["Hi<end|><|end|>\n"]
+    assert sorted((row["speaker"], row["part"], row["n_turns"]) for row in rows) == [("ann", 0, 4), ("bob", 0, 4)]
+    ann = next(row for row in rows if row["speaker"] == "ann")
+    assert ann["text"] == ("<|system|>\nRules<|end|>\n<|assistant|>\nHi<end|><|end|>\n<|user name=bob|>\n<|end|>\n"
+                           "<|assistant|>\nBye<|end|>\n")
+    assert [ann["text"][s["start"]:s["end"]] for s in ann["trained"]] == ["Hi<end|><|end|>\n", "Bye<|end|>\n"]
+
+
+def test_parts_of_a_large_conversation_join_to_the_whole(spark):
+    # Made-up chat turns; a null id, and numbers that repeat or are missing.
+    turns = [(c, None if i > 590 else i // 3, ("ann", "bob", None)[i % 3], f"says {i}") for c in (1, None) for i in range(600)]
+    turns += [(c, n, "system", f"Rule {n}") for c in (1, None) for n in (-1, 100)]
+    df = spark.createDataFrame([*turns, (2, 0, "ann", "Hi")], "conv_id bigint, turn int, role string, text string")
+    whole = {(row["conv_id"], row["speaker"]): row for row in rotated_dialogues(df).collect()}
+    parts = sorted(rotated_dialogues(df, most=2000).collect(), key=lambda row: row["part"])
+    assert len(whole) == 5 and whole[1, "ann"]["n_turns"] == 602
+    for key, row in whole.items():
+        own = [part for part in parts if (part["conv_id"], part["speaker"]) == key]
+        assert "".join(part["text"][part["repeated"]:] for part in own) == row["text"]
+        assert sum(part["n_turns"] for part in own) == row["n_turns"] and (len(own) > 5) == (key[0] != 2)
+        assert all(part["text"].startswith("<|system|>\nRule -1<|end|>\n") for part in own if key[0] != 2)
+        for part in (row, *own):
+            said = [turn.split("<|end|>\n")[0] + "<|end|>\n" for turn in part["text"].split("<|assistant|>\n")[1:]]
+            assert [part["text"][s["start"]:s["end"]] for s in part["trained"]] == said
 
 
 def test_classifiers_on_held_out_rows(spark):
