@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from corpus_pipeline import mixed_sources
+from segwise.llm import licenses
 from segwise.llm.contamination import benchmark_matches, words_hit
 from segwise.llm.dialogues import rotated_dialogues
 from segwise.llm.embeddings import near_duplicate_vectors
@@ -138,6 +140,23 @@ def test_licenses_in_long_and_short_texts(spark):
     assert {row["doc_id"]: [n["name"] for n in row["notices"]] for row in found} == {k: [name] for k, name in enumerate(NOTICES)} | {90: [], 91: [], 92: []}
 
 
+def test_common_licenses_and_their_variants(spark):
+    whole = (Path(licenses.__file__).parent / "license_texts" / "MPL-2.0.txt").read_text(encoding="utf-8")
+    texts = {
+        "It is licensed under the Apache License 2.0, see below": ["Apache-2.0"],
+        "Released under the BSD 3-Clause License": ["BSD-3-Clause"],
+        "This is available under the ISC license.": ["ISC"],
+        "Photos are licensed under CC BY 4.0": ["CC-BY-4.0"],
+        licenses.LGPL_LIBRARY_NOTICE: ["LGPL program notice"],
+        NOTICES["GPL program notice"].replace("version 3", "version 2"): ["GPL program notice"],
+        NOTICES["GPL program notice"] + " " + NOTICES["LGPL program notice"]: ["GPL program notice", "LGPL program notice"],
+        whole: ["MPL-2.0", "MPL-2.0 text"],
+        "The Apache License 2.0 is older than the BSD 3-Clause License in this made-up claim": [],
+    }
+    found = license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert {row["doc_id"]: [n["name"] for n in row["notices"]] for row in found} == dict(enumerate(texts.values()))
+
+
 def test_every_speaker_becomes_the_assistant(spark):
     turns = [(1, 0, "system", "Rules"), (1, 1, "ann", "Hi<|end|>"), (1, 2, "bob", None), (1, 1, "ann", "Hi<|end|>"), (1, 200, "ann", "Bye"), (None, None, None, "x")]
     rows = rotated_dialogues(spark.createDataFrame(turns, "conv_id bigint, turn int, role string, text string")).collect()
