@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segwise.llm import (contamination, dialogues, embeddings, licenses, mixing, near_duplicates, quality, secrets, sharding,
-                         toxicity)
+from segwise.llm import (collocations, contamination, dialogues, embeddings, licenses, mixing, near_duplicates, page_text, quality,
+                         secrets, sharding, toxicity)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -81,3 +81,13 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversation_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as a training text for each of its participants."""
     return dialogues.rotated_dialogues(_table(spark, data_dir, "conversations"))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page."""
+    return page_text.page_texts(_table(spark, data_dir, "pages"))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
