@@ -3,8 +3,7 @@
 The corpus is a weighted de Bruijn graph.  Its nodes are word pairs, and each
 occurrence of three words leads from their first pair to their second.  Only these
 edges are counted in the text.  A pair occurs as often as the edges that leave it
-say, plus once for each piece of text that ends with it; words follow from pairs in
-the same way.
+say, plus once for each piece of text that ends with it.  Words follow in the same way.
 
 Where all occurrences of a pair continue to the same next pair, and that one is
 reached from nowhere else, the two are one step of a path without branches.  These
@@ -13,16 +12,19 @@ paths are joined to the whole phrase that their parts never leave.
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segwise.llm.tables import small_side, stored
 
-LONGEST = 3  # words of an edge
 UNKNOWN_LANGUAGE = "und"
-PIECE_ENDS = r"[.,;:!?\x0A-\x0D]"
-BLANKS = r"[ \t]+"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+PIECE_ENDS = re.compile(rb"[.,;:!?\x0A-\x0D]")
+HELD_RUNS = 1_000_000  # runs that a task counts at once
 PHRASES_BROADCAST = 200_000  # phrases and their counts, about 10 MB
 
 
@@ -40,22 +42,52 @@ def cohesion(whole: str, left: str, right: str) -> Column:
     return F.expr(f"({whole} * {whole} * 1000000) div ({left} * {right})")
 
 
+def _count_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the runs of up to three words that start at each word of a piece."""
+
+    def counted() -> Iterator[pa.RecordBatch]:
+        for lang, runs in held.items():
+            values, counts = pa.array(runs, pa.binary()).value_counts().flatten()
+            yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(values)), values.cast(pa.string()), counts], ["lang", "phrase", "f"])
+        held.clear()
+
+    held, size = defaultdict(list), 0
+    for batch in batches:
+        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
+            runs = held[lang]
+            size -= len(runs)
+            for piece in PIECE_ENDS.split(text.lower()):  # of bytes, lower() changes A-Z only
+                words = piece.split()
+                if len(words) > 1:
+                    runs += map(b" ".join, zip(words, words[1:], words[2:]))
+                    runs.append(words[-2] + b" " + words[-1])
+                runs += words[-1:]
+            size += len(runs)
+            if size >= HELD_RUNS:
+                yield from counted()
+                size = 0
+    yield from counted()
+
+
 def _runs(documents: DataFrame) -> DataFrame:
-    """How often each run of three words occurs, and the shorter runs that end a piece (``lang``, ``phrase``, ``f``)."""
-    text = F.translate("text", CAPITALS, CAPITALS.lower())
-    pieces = documents.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.explode(F.split(text, PIECE_ENDS)).alias("piece"))
-    words = pieces.select("lang", F.array_remove(F.split("piece", BLANKS), "").alias("words"))
-    # One run starts at each word, so the runs' counts add up to the number of words.
-    runs = F.transform("words", lambda _, i: F.array_join(F.slice("words", i + 1, LONGEST), " "))
-    return words.select("lang", F.explode(runs).alias("phrase")).groupBy("lang", "phrase").agg(F.count(F.lit(1)).alias("f"))
+    """How often each run of three words occurs, and the shorter runs that end a piece (``lang``, ``phrase``, ``f``).
+
+    One run starts at each word, so the counts add up to the number of words.
+    """
+    texts = documents.where("text <> ''").select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col("text").cast("binary").alias("text"))
+    counts = texts.mapInArrow(_count_runs, "lang string, phrase string, f bigint")
+    return counts.groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
+
+
+def _has_words(count: int) -> Column:
+    """Whether ``phrase`` has so many words."""
+    return F.length("phrase") - F.length(F.replace("phrase", F.lit(" "))) == count - 1
 
 
-def _flow(longer: DataFrame, runs: DataFrame, words: int) -> DataFrame:
-    """Counts of all phrases of ``words`` words: what flows on to longer ones, and what ends there."""
-    spaces = lambda name: F.length(name) - F.length(F.replace(name, F.lit(" ")))
-    ends = runs.where(spaces("phrase") == words - 1)
-    return (longer.select("lang", first_words("phrase", words).alias("phrase"), "f").unionByName(ends)
-            .groupBy("lang", "phrase").agg(F.sum("f").alias("f")))
+def _flow(runs: DataFrame, words: int, least: int) -> DataFrame:
+    """Frequent phrases of one or two words: what flows out of each, and what ends there."""
+    rows = runs if words == 1 else runs.where(F.contains("phrase", F.lit(" ")))
+    return rows.groupBy("lang", first_words("phrase", words).alias("phrase")).agg(F.sum("f").alias("f")).where(F.col("f") >= least)
 
 
 def _paths(edges: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -98,10 +130,9 @@ def collocations(documents: DataFrame, least: int = 10, absorbed_percent: int =
     null language counts as ``und``; null and empty texts have no words.
     """
     runs = stored(_runs(documents), "runs")
-    edges = runs.where(F.length("phrase") - F.length(F.replace("phrase", F.lit(" "))) == LONGEST - 1)
-    all_pairs = stored(_flow(edges, runs, 2), "pairs")
-    words = _flow(all_pairs, runs, 1).where(F.col("f") >= least)
-    edges, pairs = (stored(df.where(F.col("f") >= least), "frequent") for df in (edges, all_pairs))
+    edges = stored(runs.where((F.col("f") >= least) & _has_words(3)), "edges")
+    pairs = stored(_flow(runs, 2, least), "pairs")
+    words = _flow(runs, 1, least)
 
     longer = edges.select("lang", F.explode(F.array(first_words("phrase", 2), last_words("phrase", 2))).alias("phrase"), F.col("f").alias("longer"))
     free = pairs.join(longer.groupBy("lang", "phrase").agg(F.max("longer").alias("longer")), ["lang", "phrase"], "left").where(
