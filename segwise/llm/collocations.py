@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice, product
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +25,7 @@ from segwise.llm.tables import small_side, stored
 
 UNKNOWN_LANGUAGE = "und"
 PIECE_ENDS = re.compile(rb"[.,;:!?\x0A-\x0D]")
+COMMON_WORDS = 50_000  # words that have a short code while runs are counted
 HELD_RUNS = 1_000_000  # runs that a task counts at once
 PHRASES_BROADCAST = 200_000  # phrases and their counts, about 10 MB
 
@@ -42,41 +44,69 @@ def cohesion(whole: str, left: str, right: str) -> Column:
     return F.expr(f"({whole} * {whole} * 1000000) div ({left} * {right})")
 
 
-def _count_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the runs of up to three words that start at each word of a piece."""
-
-    def counted() -> Iterator[pa.RecordBatch]:
+def _counts(documents: DataFrame, runs_of: Callable[[list[bytes]], Iterable[bytes]]) -> DataFrame:
+    """How often each run that ``runs_of`` makes of the words of a piece occurs (``lang``, ``phrase``, ``f``)."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = defaultdict(list), 0
+        for batch in batches:
+            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
+                runs = held[lang]
+                size -= len(runs)
+                for piece in PIECE_ENDS.split(text.lower()):  # of bytes, lower() changes A-Z only
+                    runs += runs_of(piece.split())
+                size += len(runs)
+                if size >= HELD_RUNS:
+                    yield from counted(held)
+                    held.clear()
+                    size = 0
+        yield from counted(held)
+
+    def counted(held: dict[str, list[bytes]]) -> Iterator[pa.RecordBatch]:
         for lang, runs in held.items():
             values, counts = pa.array(runs, pa.binary()).value_counts().flatten()
             yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(values)), values.cast(pa.string()), counts], ["lang", "phrase", "f"])
-        held.clear()
-
-    held, size = defaultdict(list), 0
-    for batch in batches:
-        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-            runs = held[lang]
-            size -= len(runs)
-            for piece in PIECE_ENDS.split(text.lower()):  # of bytes, lower() changes A-Z only
-                words = piece.split()
-                if len(words) > 1:
-                    runs += map(b" ".join, zip(words, words[1:], words[2:]))
-                    runs.append(words[-2] + b" " + words[-1])
-                runs += words[-1:]
-            size += len(runs)
-            if size >= HELD_RUNS:
-                yield from counted()
-                size = 0
-    yield from counted()
-
-
-def _runs(documents: DataFrame) -> DataFrame:
-    """How often each run of three words occurs, and the shorter runs that end a piece (``lang``, ``phrase``, ``f``).
+
+    texts = documents.where("text <> ''").select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col("text").cast("binary").alias("text"))
+    return texts.mapInArrow(count, "lang string, phrase string, f bigint").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
+
+
+def _word_codes(documents: DataFrame) -> dict[bytes, bytes]:
+    """Codes of two or three characters for the commonest words."""
+    words = _counts(documents, lambda words: words).groupBy("phrase").agg(F.sum("f").alias("f"))
+    common = [row["phrase"].encode() for row in words.orderBy(F.desc("f"), "phrase").limit(COMMON_WORDS).collect()]
+    letters = [bytes([c]) for c in range(33, 127)]
+    codes = (b"".join(code) for size in (2, 3) for code in product(letters, repeat=size))
+    return dict(zip(common, islice(codes, len(common))))
+
+
+def _runs(documents: DataFrame, codes: dict[bytes, bytes]) -> DataFrame:
+    """Counts of the runs of three words, and of the shorter runs that end a piece.
 
     One run starts at each word, so the counts add up to the number of words.
+    Words are written as their codes, and those without one after a tab.
     """
-    texts = documents.where("text <> ''").select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col("text").cast("binary").alias("text"))
-    counts = texts.mapInArrow(_count_runs, "lang string, phrase string, f bigint")
-    return counts.groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
+
+    def runs_of(words: list[bytes]) -> Iterable[bytes]:
+        words = [codes.get(word) or b"\t" + word for word in words]
+        if len(words) > 1:
+            yield from map(b" ".join, zip(words, words[1:], words[2:]))
+            yield words[-2] + b" " + words[-1]
+        yield from words[-1:]
+
+    return _counts(documents, runs_of)
+
+
+def _decoded(counts: DataFrame, codes: dict[bytes, bytes]) -> DataFrame:
+    """``counts`` with the words themselves."""
+    words = {code.decode(): word.decode() for word, code in codes.items()}
+
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            phrases = [" ".join(words.get(word) or word[1:] for word in phrase.split(" ")) for phrase in batch["phrase"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["lang"], pa.array(phrases, pa.string()), batch["f"]], ["lang", "phrase", "f"])
+
+    return counts.select("lang", "phrase", "f").mapInArrow(decode, "lang string, phrase string, f bigint")
 
 
 def _has_words(count: int) -> Column:
@@ -129,10 +159,11 @@ def collocations(documents: DataFrame, least: int = 10, absorbed_percent: int =
     ``score`` and ``path``, the whole phrase that this one never occurs without.  A
     null language counts as ``und``; null and empty texts have no words.
     """
-    runs = stored(_runs(documents), "runs")
-    edges = stored(runs.where((F.col("f") >= least) & _has_words(3)), "edges")
-    pairs = stored(_flow(runs, 2, least), "pairs")
-    words = _flow(runs, 1, least)
+    codes = _word_codes(documents)
+    runs = stored(_runs(documents, codes), "runs")
+    edges = stored(_decoded(runs.where((F.col("f") >= least) & _has_words(3)), codes), "edges")
+    pairs = stored(_decoded(_flow(runs, 2, least), codes), "pairs")
+    words = _decoded(_flow(runs, 1, least), codes)
 
     longer = edges.select("lang", F.explode(F.array(first_words("phrase", 2), last_words("phrase", 2))).alias("phrase"), F.col("f").alias("longer"))
     free = pairs.join(longer.groupBy("lang", "phrase").agg(F.max("longer").alias("longer")), ["lang", "phrase"], "left").where(
