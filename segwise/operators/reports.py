@@ -93,6 +93,40 @@ def segment_report(records: DataFrame, catalog: ActionCatalog, by_file: bool = T
     )
 
 
+def printed_reports(records: DataFrame, catalog: ActionCatalog, requested: list[str]) -> DataFrame:
+    """The report of each file for each ``requested`` label ('' for all), with its totals, as it is printed.
+
+    All come from one aggregation.  Values are rounded half-up where they are exact:
+    to whole numbers, but to one place for ``pct_revenue`` and ``avg_frequency`` and to
+    two for ``total_revenue``.  The totals are those of the rows that match.
+    """
+    labels = F.filter(F.array(*[F.lit(name) for name in requested]), lambda name: (name == "") | (F.lower("segment") == F.lower(name)))
+    groups = records.withColumn("requested", F.explode(labels)).groupBy("requested", "file_id", "segment").agg(
+        F.count(F.lit(1)).alias("customers"), *_sum_parts("monetary", "_rev"), *_sum_parts("recency", "_rec"), *_sum_parts("frequency", "_freq"))
+    file = Window.partitionBy("requested", "file_id")
+    groups = groups.select("*", *[_joined(name).alias(name) for name in ("_rev", "_rec", "_freq")], F.sum("_rev_d").over(file).alias("_total_d"),
+                           F.sum("_rev_x").over(file).alias("_total_x"), F.sum("customers").over(file).alias("total_customers"))
+    groups = groups.withColumn("_total", _joined("_total"))
+
+    def rounded(name: str, places: int, by: str | None = None, times: int = 1) -> Column:
+        """The value, or ``times`` its ratio to ``by``, exactly if no part is too large for a decimal."""
+        decimal = lambda part: (F.when(F.col(f"{part}_x").isNull(), F.col(f"{part}_d")) if f"{part}_x" in groups.columns else F.col(part)).try_cast("decimal(22,4)")
+        exact, double = decimal(name) * times, F.col(name).cast("double") * times
+        if by:
+            exact, double = F.try_divide(exact, decimal(by)), F.try_divide(double, F.col(by).cast("double"))
+        return F.coalesce(F.round(exact, places).cast("double"), F.round(double, places))
+
+    fixed = F.array_position(F.array(*[F.lit(x) for x in REPORT_ORDER]), F.col("segment"))
+    order = file.orderBy(F.when(fixed > 0, fixed).otherwise(len(REPORT_ORDER) + 1), F.desc("_rev"), "segment")
+    return groups.select(
+        "requested", "file_id", "segment", F.row_number().over(order).alias("position"), "customers",
+        rounded("customers", 0, "total_customers", 100).alias("pct_customers"), rounded("_rev", 0).alias("revenue"),
+        rounded("_rev", 1, "_total", 100).alias("pct_revenue"), rounded("_rec", 0, "customers").alias("avg_recency"),
+        rounded("_freq", 1, "customers").alias("avg_frequency"), rounded("_rev", 0, "customers").alias("avg_monetary"),
+        F.coalesce(catalog.english(F.col("segment")), F.lit(NO_ACTION)).alias("action"),
+        "total_customers", F.count(F.lit(1)).over(file).alias("total_segments"), rounded("_total", 2).alias("total_revenue"))
+
+
 def report_totals(records: DataFrame) -> DataFrame:
     """Per file: rows, distinct labels (case-sensitive, empty included), revenue to 2 places."""
     grouped = records.groupBy("file_id").agg(

@@ -78,16 +78,14 @@ def run_segment_report(lines: DataFrame, actions: DataFrame, segment_filter: str
                        by_file: bool = True, materialize=None) -> SegmentReport:
     """Validate every export, then report per file (or pooled) and total.
 
-    With ``materialize`` (a reliable checkpoint), the validation (one row per
-    file) and the parsed records are each computed once and shared by the
-    report and the totals instead of re-parsing the lines for each.
+    With ``materialize`` (a reliable checkpoint) the lines are parsed once for the
+    validation, the report and the totals.
     """
     catalog = ActionCatalog.load(actions, "report")
-    validation = SF.validate_segment_files(lines)
-    if materialize is not None:
-        validation = materialize(validation)
-    records = SF.read_segment_files(lines, validation)
-    if materialize is not None:
+    if materialize is None:
+        validation, records = SF.validate_segment_files(lines), SF.read_segment_files(lines)
+    else:
+        validation, records = SF.validated_records(lines, materialize)
         records = materialize(records)
     kept = R.filter_segment(records, segment_filter)
     return SegmentReport(

@@ -50,6 +50,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a headed CSV set with declared types; malformed rows fail the read."""
     rows = (spark.read.schema(schema)
             .options(**CSV_OPTIONS | {"emptyValue": _EMPTY})
+            .option("multiLine", "true").option("lineSep", "\n")  # ids and texts may hold line breaks
             .option("mode", "FAILFAST")
             .option("enforceSchema", "false")
             .csv(path))

@@ -38,7 +38,20 @@ def _split(lines: DataFrame):
 
 def validate_segment_files(lines: DataFrame) -> DataFrame:
     """One row per file: ``valid``, ``reason`` and the number of data ``records``."""
-    headers, records = _split(lines)
+    return _validation(lines, *_split(lines))
+
+
+def validated_records(lines: DataFrame, materialize) -> tuple[DataFrame, DataFrame]:
+    """The results of :func:`validate_segment_files` and :func:`read_segment_files` from one parse of the lines.
+
+    ``materialize`` (for example a reliable checkpoint) keeps what both need.
+    """
+    headers, records = map(materialize, _split(lines))
+    validation = materialize(_validation(lines, headers, records))
+    return validation, _valid_records(headers, records, validation)
+
+
+def _validation(lines: DataFrame, headers: DataFrame, records: DataFrame) -> DataFrame:
     per_file = records.join(headers.select("file_id", "_width"), "file_id").groupBy("file_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.sum(F.when(~F.col("ok") | (F.size("fields") != F.col("_width")), 1).otherwise(0)).alias("_bad"))
@@ -65,7 +78,10 @@ def read_segment_files(lines: DataFrame, validation: DataFrame | None = None) ->
     validated twice.
     """
     headers, records = _split(lines)
-    validation = validation if validation is not None else validate_segment_files(lines)
+    return _valid_records(headers, records, validation if validation is not None else _validation(lines, headers, records))
+
+
+def _valid_records(headers: DataFrame, records: DataFrame, validation: DataFrame) -> DataFrame:
     valid = validation.where("valid").select("file_id")
     positions = headers.join(valid, "file_id").select(
         "file_id", *[last_position(F.col("names"), n).alias(f"_p_{n}")

@@ -1,34 +1,44 @@
-"""CSV files on disk, read as (file_id, line_no, line) rows.
+"""CSV files on disk, read as (file_id, line_no, line) rows, one per record.
 
-Lines keep their order within each file; line numbers are contiguous per
-file, computed with the distributed ranking (range partitions plus
-offsets), so a very large file is neither read whole by one task nor
-numbered by a window over the file.  The line-based readers then apply the
-same header and record rules as for stored line tables.
+A record with line breaks in its quoted fields is one row.  The line-based
+readers then apply the same header and record rules as for stored line tables.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from segwise.operators.ranking import rank_rows
 from segwise.sources import segment_files as SF
 from segwise.sources import transaction_files as TF
+from segwise.sources.csv_lines import last_position, split_fields, well_formed
+from segwise.sources.csv_records import read_records
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text lines of every file under ``path`` with a per-file ``file_id`` and ``line_no``.
+    """Records of every file under ``path``: ``file_id`` (a 64-bit hash of the file's path), ``file_name``, ``line_no``, ``line``."""
+    return read_records(spark, path).select(F.xxhash64("file_name").alias("file_id"), "file_name", F.col("line_no").cast("int").alias("line_no"), "line")
 
-    ``file_id`` is a 64-bit hash of the file's path.  The number of files decides
-    whether the table of line offsets is small enough to be broadcast.
+
+def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows of headed CSV files with the columns of ``schema``, found by their names in each file's header.
+
+    Texts are kept exactly, line breaks and outer spaces included; empty fields are
+    null.  A missing column, a record with another number of fields than its header,
+    or a value of the wrong type fails the read.
     """
-    raw = spark.read.option("lineSep", "\n").text(path)
-    tagged = raw.select(F.col("_metadata.file_path").alias("file_name"),
-                        F.monotonically_increasing_id().alias("_order"), F.col("value").alias("line"))
-    tagged = tagged.withColumn("file_id", F.xxhash64("file_name"))
-    ranked = rank_rows(tagged, ["file_id"], ["_order"], group_count=len(raw.inputFiles()))
-    return ranked.select("file_id", "file_name", (F.col("rank") + 1).cast("int").alias("line_no"), "line")
+    lines = read_records(spark, path).withColumn("line", F.regexp_replace("line", r"\r\z", ""))
+    fields = split_fields(F.col("line"), trim_leading=False)
+    heads = lines.where("line_no = 1").select("file_name", fields.alias("names"))
+    places = heads.select("file_name", F.size("names").alias("width"), F.array(*[last_position(F.col("names"), name) for name in schema.names]).alias("places"))
+    rows = lines.where("line_no > 1 and line <> ''").select("file_name", "line_no", "line", fields.alias("fields")).join(places, "file_name")
+    wrong = (F.when(F.array_contains("places", 0), "missing column").when(~well_formed(F.col("line"), False) | (F.size("fields") != F.col("width")), "field count"))
+    where = F.concat_ws(" ", "file_name", F.lit("line"), "line_no", wrong)
+    fields = F.when(wrong.isNotNull(), F.raise_error(where).cast("array<string>")).otherwise(F.col("fields"))
+    rows = rows.select("places", fields.alias("fields"))
+    value = lambda i: F.element_at("fields", F.element_at("places", i + 1))
+    return rows.select(*[F.when(value(i) != "", value(i)).cast(field.dataType).alias(field.name) for i, field in enumerate(schema)])
 
 
 def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
