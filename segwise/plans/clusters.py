@@ -14,11 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segwise.functions.numbers import half_up, half_up_ratio
+from segwise.functions.rules import CLUSTER_LABELS
 from segwise.operators import clustering as C
+from segwise.operators import feature_clustering as FC
 from segwise.operators import scoring as S
+from segwise.operators.metrics import customer_metrics
 from segwise.operators.segments import with_rule_segments
 from segwise.plans.outputs import publish_reports
-from segwise.plans.rfm import metrics_table
+from segwise.plans.rfm import AS_OF, metrics_table
+from segwise.sources.tables import purchase_transactions, read_table
 
 K = 5
 RESTARTS = 20
@@ -254,3 +258,22 @@ def compare_cluster_counts(scores: DataFrame, counts: range = CLUSTER_COUNTS, re
 def cluster_count_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well two to ten clusters separate the customers."""
     return compare_cluster_counts(_quantile_scores(spark, data_dir))
+
+
+def metric_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five k-means segments on the logarithms of the metrics, with each customer's silhouette.
+
+    Clusters are named by frequency + monetary - recency of their centroid.  The mean
+    silhouette is published next to the segments.
+    """
+    purchases = purchase_transactions(read_table(spark, data_dir, "customer_transactions")).where(F.col("purchase_ts") < F.lit(AS_OF).cast("timestamp_ntz"))
+    metrics = customer_metrics(purchases, AS_OF)
+    features = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in ("recency_days", "frequency", "monetary")]
+    points = FC.feature_points(metrics, "customer_id", features)
+    fit = FC.fit_clusters(points, K, RESTARTS, SEED)
+    ranked = sorted(range(K), key=lambda c: (fit.centroids[c][0] - fit.centroids[c][1] - fit.centroids[c][2], c))
+    names = F.create_map(*[F.lit(x) for place, c in enumerate(ranked) for x in (c, CLUSTER_LABELS[place])])
+    scored = S.materialize(FC.silhouettes(S.materialize(FC.assign_clusters(points, fit.centroids))).drop("features", "draw"))
+    publish_reports(spark, "metric_clusters_report", {"silhouette": scored.agg(F.avg("silhouette").alias("silhouette"), F.count(F.lit(1)).alias("customers"))}, data_dir)
+    return scored.select("customer_id", F.col("recency_days").cast("bigint").alias("recency_days"), "frequency",
+                         F.col("monetary").cast("double").alias("monetary"), names[F.col("cluster")].alias("segment"), "silhouette")
