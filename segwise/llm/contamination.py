@@ -16,9 +16,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segwise.llm.tables import stored
 from segwise.llm.words import LETTER_WORDS, text_chunks
 
 WINDOW = 10  # consecutive words that make a match
@@ -126,8 +128,8 @@ class _Items:
         return rows[np.lexsort((rows[:, 1], rows[:, 3], rows[:, 0]))]
 
 
-def _block_matches(documents: DataFrame, items: list[tuple[str, bytes]], words: int) -> DataFrame:
-    block = documents.sparkSession.sparkContext.broadcast(items)
+def _block_matches(documents: DataFrame, block: Broadcast, words: int) -> DataFrame:
+    """Matches of the (id, text) items of one block of the benchmark."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = _Items(block.value, words)
@@ -146,7 +148,7 @@ def _block_matches(documents: DataFrame, items: list[tuple[str, bytes]], words:
     return documents.mapInArrow(search, MATCHES)
 
 
-def benchmark_matches(documents: DataFrame, benchmark: DataFrame, words: int = WINDOW) -> DataFrame:
+def benchmark_matches(documents: DataFrame, benchmark: DataFrame, words: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Longest verbatim matches of ``benchmark`` items (item_id, text) in each document.
 
     Words are runs of letters, digits and non-ASCII characters, A-Z counting as
@@ -154,19 +156,29 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, words: int = W
     whole item if it is shorter.  Returns one row per document: ``doc_id``,
     ``n_words`` and ``matches`` (item, first word in the item and in the
     document, number of words).  Null and wordless texts match nothing, on
-    either side.  Other columns are ignored.  With a benchmark of several
-    blocks, rows that repeat a doc_id are returned as one.
+    either side.  Other columns are ignored.  The benchmark is searched in blocks of
+    about ``block_bytes``, one after the other; the result does not depend on them.
     """
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("binary").alias("text")).where("text is not null")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = size // BLOCK_BYTES + 1
-    found = [_block_matches(texts, [(row[0], bytes(row[1])) for row in items.where(
-        F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()], words) for k in range(blocks)]
+    blocks = size // block_bytes + 1
+
+    def sent(k: int) -> Broadcast:
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()
+        return documents.sparkSession.sparkContext.broadcast([(row[0], bytes(row[1])) for row in rows])
+
     if blocks == 1:
-        return found[0]
-    return reduce(DataFrame.union, found).groupBy("doc_id").agg(
+        return _block_matches(texts, sent(0), words)
+    # Rows are told apart by a key of their own, as ids may be null or repeat.
+    keyed, found = stored(texts.withColumn("row", F.monotonically_increasing_id()), "texts"), []
+    for k in range(blocks):
+        block = sent(k)
+        found.append(stored(_block_matches(keyed.select(F.col("row").alias("doc_id"), "text"), block, words), "matches"))
+        block.unpersist()
+    together = reduce(DataFrame.union, found).groupBy(F.col("doc_id").alias("row")).agg(
         F.max("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches"))
+    return keyed.select("row", "doc_id").join(together, "row").drop("row")
 
 
 def words_hit(matches: str = "matches"):

@@ -23,9 +23,9 @@ READING_ORDER = ("last", "turn", "role", "text")
 
 
 def _opening(role: Column) -> Column:
-    """The mark before a turn of anyone but the assistant."""
+    """The mark before a turn of anyone but the assistant; names lose the signs and line breaks that could end it."""
     return F.when(role == SYSTEM, F.lit("<|system|>\n")).otherwise(
-        F.concat(F.lit("<|user name="), F.coalesce(role, F.lit("unknown")), F.lit("|>\n")))
+        F.concat(F.lit("<|user name="), F.regexp_replace(F.coalesce(role, F.lit("unknown")), r"[<|>\r\n]+", " "), F.lit("|>\n")))
 
 
 def _size() -> Column:
@@ -61,8 +61,8 @@ def rotated_dialogues(conversations: DataFrame, most: int = ROW_CHARACTERS) -> D
     Returns ``conv_id``, ``speaker``, ``part``, ``repeated``, ``n_turns``,
     ``text`` and ``trained``: the spans (start, end, in characters) of the
     speaker's words and their end marks.  ``system`` turns are shown to all and
-    are no participant's.  Markers inside texts lose their bar, so no text can
-    open a turn.
+    are no participant's.  Markers inside texts lose their bars, and names the signs of
+    markers, so neither can open a turn.
 
     A conversation is one text (part 0) unless it has over ``most`` characters.
     Then a new part starts with the first turn after each multiple of ``most``.
@@ -77,7 +77,7 @@ def rotated_dialogues(conversations: DataFrame, most: int = ROW_CHARACTERS) -> D
     """
     rows = conversations.select("conv_id", "turn", "role", "text")
     turns = rows.distinct().select("conv_id", F.col("turn").isNull().alias("last"), "turn", "role", F.regexp_replace(
-        F.coalesce("text", F.lit("")), r"<\|", "<").alias("text")).withColumn("size", _size())
+        F.coalesce("text", F.lit("")), r"<\|+", "<").alias("text")).withColumn("size", _size())
     shown = turns.withColumn("part", F.lit(0).cast("bigint")).withColumn("repeated", F.lit(False))
     large = stored(rows.groupBy(F.col("conv_id").alias("c")).agg(F.sum(_size()).alias("sum")).where(F.col("sum") > most).select("c"), "large")
     if count := large.count():

@@ -70,7 +70,8 @@ def band_keys(lowest: np.ndarray) -> np.ndarray:
 
 
 def packed_bits(lowest: np.ndarray) -> np.ndarray:
-    lanes = (lowest & np.uint32(3)).astype(np.uint64).reshape(PACKED, LANES)
+    """Two bits of each minimum, mixed first: the low bits alone would agree under all permutations at once."""
+    lanes = (mix(lowest.astype(np.uint64)) & np.uint64(3)).reshape(PACKED, LANES)
     return (lanes << _LANE_SHIFTS).sum(axis=1, dtype=np.uint64)
 
 
