@@ -26,7 +26,7 @@ from segwise.llm.tables import small_side, stored
 UNKNOWN_LANGUAGE = "und"
 PIECE_ENDS = re.compile(rb"[.,;:!?\x0A-\x0D]")
 COMMON_WORDS = 50_000  # words that have a short code while runs are counted
-HELD_RUNS = 1_000_000  # runs that a task counts at once
+HELD_RUNS = 250_000  # runs that a task counts at once
 PHRASES_BROADCAST = 200_000  # phrases and their counts, about 10 MB
 
 
