@@ -18,8 +18,8 @@ from segwise.streaming.incremental import MetricsStore, with_ingest_day
 from segwise.streaming.metrics_stream import (glob_path, read_metrics_table, running_metrics,
                                                start_metrics_stream)
 
-# Days of landed rows merged per incremental step by the registered job.
-MERGE_DAYS_PER_STEP = 366
+# Latest landing days that are merged one by one, after a first load of all before.
+DAILY_MERGES = 7
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
@@ -33,16 +33,15 @@ def streaming_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer metrics maintained by a restartable streaming aggregation."""
     base = new_output_dir(spark, "streaming_customer_metrics")
     source = purchase_transactions(_stream(spark, data_dir, "customer_transactions"))
-    start_metrics_stream(spark, source, base, f"{base}/_checkpoint").awaitTermination()
+    start_metrics_stream(spark, source, f"{base}/metrics", f"{base}/checkpoint").awaitTermination()
     schema = running_metrics(source).schema
-    return metrics_output(read_metrics_table(spark, base, AS_OF, schema))
+    return metrics_output(read_metrics_table(spark, f"{base}/metrics", AS_OF, schema))
 
 
 def incremental_metrics_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer metrics merged batch by batch from the days rows landed.
 
-    Days are merged in order, several per step, and the last step is then
-    repeated to show that a replayed batch leaves the table unchanged.
+    A first load takes all but the latest days, which then follow day by day.
     """
     raw = read_table(spark, data_dir, "customer_transactions")
     purchases = with_ingest_day(raw)
@@ -50,11 +49,8 @@ def incremental_metrics_merge(spark: SparkSession, data_dir: str) -> DataFrame:
                          purchases.schema["value"].dataType)
     # One row per calendar day rows landed on: a bounded list of dates.
     days = [r[0] for r in purchases.select("ingest_day").distinct().orderBy("ingest_day").collect()]
-    steps = [days[i:i + MERGE_DAYS_PER_STEP] for i in range(0, len(days), MERGE_DAYS_PER_STEP)]
-    for step in steps:
+    for step in [days[:-DAILY_MERGES], *[[day] for day in days[-DAILY_MERGES:]]]:
         store.merge(purchases, step)
-    if steps:
-        store.merge(purchases, steps[-1])
     return metrics_output(store.read(AS_OF))
 
 

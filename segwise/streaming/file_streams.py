@@ -1,14 +1,17 @@
 """Export files arriving as a stream of text lines, each file whole.
 
 Each micro-batch skips files already processed (an anti-join with the file
-ids of committed batches), parses the rest with the batch readers, and
-appends all of its outputs under one commit, so a restart between or during
-batches neither loses nor repeats a file.
+ids of earlier batches), parses the rest with the batch readers, and writes its
+outputs as partitions of its own.  A batch stopped halfway is replayed with the same
+files and replaces them, so no file is lost or repeated.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DecimalType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampNTZType)
 
@@ -17,7 +20,7 @@ from segwise.operators.scoring import materialize
 from segwise.operators.segments import ActionCatalog
 from segwise.sources import segment_files as SF
 from segwise.sources import transaction_files as TF
-from segwise.streaming.commits import CommitLog
+from segwise.streaming.batches import BATCH, read_batches, write_batch
 
 TYPED_SCHEMA = StructType([
     StructField("file_id", LongType()), StructField("line_no", IntegerType()),
@@ -39,59 +42,43 @@ REPORT_SCHEMA = StructType([
     StructField("action", StringType())])
 
 
-def _fresh_lines(batch: DataFrame, log: CommitLog, files_output: str) -> DataFrame:
-    done = log.read(files_output, FILES_SCHEMA).select("file_id").distinct()
-    return batch.join(done, "file_id", "left_anti")
+def _start(lines: DataFrame, base: str, checkpoint: str, available_now: bool, files: str,
+           process: Callable[[DataFrame], dict[str, DataFrame]]):
+    """Write the outputs that ``process`` makes of each batch's new files; ``files`` names the one that lists them all."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        done = read_batches(batch.sparkSession, f"{base}/{files}", FILES_SCHEMA).where(F.col(BATCH) < batch_id)
+        fresh = materialize(batch.join(done.select("file_id"), "file_id", "left_anti"))
+        for name, rows in process(fresh).items():
+            write_batch(rows, f"{base}/{name}", batch_id)
+
+    writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
 def start_transaction_ingest(spark: SparkSession, lines: DataFrame, base: str, checkpoint: str,
                              available_now: bool = True):
     """Typed rows and quarantine of purchase exports, each file exactly once."""
-    log = CommitLog(spark, base)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if log.is_committed(batch_id):
-            return
-        fresh = _fresh_lines(batch, log, "files").persist()
-        try:
-            rows, rejects = TF.parse_with_quarantine(fresh, materialize)
-            log.write_batch(batch_id, {
-                "rows": rows,
-                "rejects": rejects,
-                "files": fresh.select("file_id").distinct(),
-            })
-        finally:
-            fresh.unpersist()
-
-    writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+
+    def process(fresh: DataFrame) -> dict[str, DataFrame]:
+        rows, rejects = TF.parse_with_quarantine(fresh, materialize)
+        return {"rows": rows, "rejects": rejects, "files": fresh.select("file_id").distinct()}
+
+    return _start(lines, base, checkpoint, available_now, "files", process)
 
 
 def start_segment_report_stream(spark: SparkSession, lines: DataFrame, actions: DataFrame, base: str,
                                 checkpoint: str, available_now: bool = True):
     """Validation log and per-file segment report of arriving segment exports."""
-    log = CommitLog(spark, base)
     catalog = ActionCatalog.load(actions, "report")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if log.is_committed(batch_id):
-            return
-        fresh = _fresh_lines(batch, log, "validation").persist()
-        try:
-            validation = materialize(SF.validate_segment_files(fresh))
-            log.write_batch(batch_id, {
-                "validation": validation,
-                "report": R.segment_report(SF.read_segment_files(fresh, validation), catalog),
-            })
-        finally:
-            fresh.unpersist()
+    def process(fresh: DataFrame) -> dict[str, DataFrame]:
+        validation, records = SF.validated_records(fresh, materialize)
+        return {"report": R.segment_report(records, catalog), "validation": validation}
 
-    writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(lines, base, checkpoint, available_now, "validation", process)
 
 
 def read_output(spark: SparkSession, base: str, name: str, schema: StructType) -> DataFrame:
-    """Rows of one output over all committed batches."""
-    return CommitLog(spark, base).read(name, schema).drop("batch_id")
+    """Rows of one output over all batches."""
+    return read_batches(spark, f"{base}/{name}", schema).drop(BATCH)

@@ -3,16 +3,17 @@
 The store keeps, per customer, the latest purchase time, the running count
 of distinct orders and the exact running spend, plus the (customer, order)
 pairs seen so far, which later batches need to count an order once when its
-lines land on different days.  A merge:
+lines land on different days.  Days are merged in their order.  A merge:
 
-1. takes the purchase lines of the given ingestion days not merged before;
+1. takes the purchase lines of the given landing days after the last merged one;
 2. anti-joins their (customer, order) pairs with the stored pairs;
 3. aggregates the days per customer (max time, new orders, spend);
-4. full-outer-joins that onto the stored metrics and writes the new version;
-5. commits metrics path, new pairs and the merged days in one commit file.
+4. full-outer-joins that onto the stored metrics.
 
-Repeating a merged day changes nothing; merging days one by one or all at
-once gives the same table.  The previous version stays readable throughout.
+New pairs and the new metrics are stored under the last day of the merge, the
+metrics at the end.  They say how far the table has come: a merge that was stopped
+before is repeated and replaces its own rows, and a finished one changes nothing.
+The metrics of the day before stay readable throughout.
 """
 
 from __future__ import annotations
@@ -24,13 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from segwise.functions.days import calendar_days
-from segwise.streaming.commits import CommitLog
+from segwise.streaming.batches import BATCH, last_batch, read_batches, write_batch
 
 
 class MetricsStore:
     def __init__(self, spark: SparkSession, base: str, value_type, order_type=LongType()):
         self.spark = spark
-        self.log = CommitLog(spark, base)
+        self.metrics_path, self.orders_path = f"{base}/metrics", f"{base}/orders"
         if isinstance(value_type, DecimalType):
             # Running sums use the widest decimal of the amount's scale.
             value_type = DecimalType(38, value_type.scale)
@@ -41,54 +42,44 @@ class MetricsStore:
         self.orders_schema = StructType([StructField("customer_id", StringType()),
                                          StructField("order_id", order_type)])
 
-    def _entries(self) -> list:
-        return self.log.entries()
-
-    def merged_days(self) -> set:
-        return {d for e in self._entries() for d in e.get("days", [])}
-
-    def _state(self):
-        entries = self._entries()
-        if not entries:
-            return (self.spark.createDataFrame([], self.metrics_schema),
-                    self.spark.createDataFrame([], self.orders_schema))
-        metrics = self.spark.read.schema(self.metrics_schema).parquet(entries[-1]["metrics"])
-        order_paths = [e["orders"] for e in entries]
-        orders = self.spark.read.schema(self.orders_schema).parquet(*order_paths)
-        return metrics, orders
+    def _state(self) -> tuple[int, DataFrame, DataFrame]:
+        """Last merged day (as a number), metrics and order pairs."""
+        metrics = read_batches(self.spark, self.metrics_path, self.metrics_schema)
+        orders = read_batches(self.spark, self.orders_path, self.orders_schema)
+        day = last_batch(metrics) or 0
+        return day, metrics.where(F.col(BATCH) == day).drop(BATCH), orders.where(F.col(BATCH) <= day).drop(BATCH)
 
     def merge(self, purchases: DataFrame, days: list) -> bool:
-        """Merge the lines whose ``ingest_day`` is in ``days``; False if all were merged."""
-        done = self.merged_days()
-        todo = sorted({str(d) for d in days} - done)
+        """Merge the lines that landed on ``days``; False if all of these were merged."""
+        done, metrics, seen = self._state()
+        todo = [day for day in days if day.toordinal() > done]
         if not todo:
             return False
-        metrics, seen = self._state()
-        batch = landed_on(purchases, [dt.date.fromisoformat(d) for d in todo]).where(F.col("customer_id").isNotNull())
-        pairs = (batch.where(F.col("order_id").isNotNull()).select("customer_id", "order_id").distinct()
+        batch = landed_on(purchases, todo)
+        pairs = (batch.where(F.col("customer_id").isNotNull() & F.col("order_id").isNotNull()).select("customer_id", "order_id").distinct()
                  .join(seen, ["customer_id", "order_id"], "left_anti"))
-        new_orders = pairs.groupBy("customer_id").agg(F.count(F.lit(1)).alias("new_orders"))
+        last = max(todo).toordinal()
+        write_batch(pairs, self.orders_path, last)
+        stored = read_batches(self.spark, self.orders_path, self.orders_schema).where(F.col(BATCH) == last)
+        new_orders = stored.groupBy("customer_id").agg(F.count(F.lit(1)).alias("new_orders"))
+        # Lines without a customer keep a row here, so that every merge leaves its mark.
         deltas = (batch.groupBy("customer_id")
                   .agg(F.max("purchase_ts").alias("d_ts"), F.sum("value").alias("d_value"))
                   .join(new_orders, "customer_id", "left"))
         zero = F.lit(0).cast(self.value_type)
-        merged = metrics.join(deltas, "customer_id", "full_outer").select(
-            "customer_id",
+        same = F.col("customer_id").eqNullSafe(F.col("customer"))
+        merged = metrics.withColumnRenamed("customer_id", "customer").join(deltas, same, "full_outer").select(
+            F.coalesce("customer_id", "customer").alias("customer_id"),
             F.greatest("last_ts", "d_ts").alias("last_ts"),
             (F.coalesce("frequency", F.lit(0)) + F.coalesce("new_orders", F.lit(0))).cast("bigint").alias("frequency"),
-            F.when(F.col("monetary").isNull() & F.col("d_value").isNull(), F.lit(None).cast(self.value_type))
-            .otherwise(F.coalesce("monetary", zero) + F.coalesce("d_value", zero)).cast(self.value_type)
-            .alias("monetary"))
-        step = len(self._entries())
-        metrics_path = self.log.new_folder("metrics", step)
-        orders_path = self.log.new_folder("orders", step)
-        merged.write.parquet(metrics_path)
-        pairs.write.parquet(orders_path)
-        return self.log.commit(step, {"days": todo, "metrics": metrics_path, "orders": orders_path})
+            F.when(F.col("monetary").isNotNull() | F.col("d_value").isNotNull(), F.coalesce("monetary", zero) + F.coalesce("d_value", zero))
+            .cast(self.value_type).alias("monetary"))
+        write_batch(merged, self.metrics_path, last)
+        return True
 
     def read(self, as_of) -> DataFrame:
-        metrics, _ = self._state()
-        return metrics.select(
+        _, metrics, _ = self._state()
+        return metrics.where(F.col("customer_id").isNotNull()).select(
             "customer_id", calendar_days(as_of, F.col("last_ts")).alias("recency_days"),
             F.col("frequency").cast("bigint"),
             F.coalesce(F.col("monetary"), F.lit(0).cast(self.value_type)).alias("monetary"))

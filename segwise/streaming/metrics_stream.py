@@ -11,10 +11,9 @@ and state, so a stop and restart neither loses nor re-counts rows:
 
 In ``update`` mode each micro-batch emits the changed customers with their
 full running values.  ``foreachBatch`` appends them, keyed by batch id, to a
-metrics table through :class:`CommitLog`; the current value of a customer is
-its row from the latest batch (an upsert by customer id, merge-on-read).
-Every few batches the rows are folded into a compacted base version, so a
-read touches one base plus the batches after it.  Recency is measured to the
+metrics table; the current value of a customer is its row from the latest batch
+(an upsert by customer id, merge-on-read).  Every ``FOLD_EVERY``-th batch takes in
+the current values of all customers, so a read touches it and the batches after it.  Recency is measured to the
 as-of date when the table is read.
 """
 
@@ -25,8 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from segwise.functions.days import calendar_days
-from segwise.streaming.commits import CommitLog
+from segwise.streaming.batches import BATCH, last_batch, read_batches, write_batch
 
+FOLD_EVERY = 50
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -51,22 +51,19 @@ def running_metrics(stream: DataFrame) -> DataFrame:
                  F.sum("value").alias("monetary")))
 
 
-def start_metrics_stream(spark: SparkSession, source: DataFrame, table_base: str, checkpoint: str,
-                         available_now: bool = True, compact_every: int = 50):
-    """Start the streaming query; ``source`` is a streaming DataFrame of canonical purchases.
-
-    Every ``compact_every`` batches the table is folded into one base version,
-    so reads touch a base plus at most that many batch folders.
-    """
+def start_metrics_stream(spark: SparkSession, source: DataFrame, table_path: str, checkpoint: str,
+                         available_now: bool = True, fold_every: int = FOLD_EVERY):
+    """Start the streaming query; ``source`` is a streaming DataFrame of canonical purchases."""
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    log = CommitLog(spark, table_base)
     schema = running_metrics(source).schema
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        log.write_batch(batch_id, {"metrics": batch})
-        if compact_every and batch_id % compact_every == compact_every - 1:
-            compact_metrics_table(spark, table_base, schema)
+        if (batch_id + 1) % fold_every == 0:
+            earlier = _since_fold(read_batches(spark, table_path, schema).where(F.col(BATCH) < batch_id), fold_every)
+            batch = _latest_rows(earlier.unionByName(batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")))).select(
+                "customer_id", "m.frequency", "m.last_ts", "m.monetary")
+        write_batch(batch, table_path, batch_id)
 
     writer = (running_metrics(source).writeStream.outputMode("update")
               .foreachBatch(upsert).option("checkpointLocation", checkpoint))
@@ -74,40 +71,23 @@ def start_metrics_stream(spark: SparkSession, source: DataFrame, table_base: str
     return writer.start()
 
 
-def _latest_rows(spark: SparkSession, table_base: str, schema: StructType) -> DataFrame:
-    """Each customer's newest row: the latest compacted base plus later batches."""
-    log = CommitLog(spark, table_base)
-    bases = CommitLog(spark, f"{table_base.rstrip('/')}/_compacted").entries()
-    rows = log.read("metrics", schema)
-    if bases:
-        upto = bases[-1]["batch_id"]
-        base = (spark.read.schema(schema).parquet(bases[-1]["paths"]["metrics"])
-                .withColumn("batch_id", F.lit(upto).cast("bigint")))
-        rows = base.unionByName(rows.where(F.col("batch_id") > upto))
-    return rows.groupBy("customer_id").agg(
-        F.max_by(F.struct("frequency", "last_ts", "monetary"), "batch_id").alias("m"))
-
-
-def compact_metrics_table(spark: SparkSession, table_base: str, schema: StructType) -> bool:
-    """Fold every committed batch into a new base version (idempotent per batch id)."""
-    entries = CommitLog(spark, table_base).entries()
-    if not entries:
-        return False
-    upto = entries[-1]["batch_id"]
-    compacted = CommitLog(spark, f"{table_base.rstrip('/')}/_compacted")
-    if compacted.is_committed(upto):
-        return False
-    latest = _latest_rows(spark, table_base, schema).select("customer_id", "m.frequency", "m.last_ts", "m.monetary")
-    return compacted.write_batch(upto, {"metrics": latest.select(*[f.name for f in schema.fields])})
-
-
-def read_metrics_table(spark: SparkSession, table_base: str, as_of, schema: StructType) -> DataFrame:
+def _since_fold(rows: DataFrame, fold_every: int) -> DataFrame:
+    """The last batch that holds all customers, and those after it."""
+    return rows.where(F.col(BATCH) >= (last_batch(rows, f"({BATCH} + 1) % {fold_every} = 0") or 0))
+
+
+def _latest_rows(rows: DataFrame) -> DataFrame:
+    """Each customer's newest row."""
+    return rows.groupBy("customer_id").agg(F.max_by(F.struct("frequency", "last_ts", "monetary"), BATCH).alias("m"))
+
+
+def read_metrics_table(spark: SparkSession, table_path: str, as_of, schema: StructType, fold_every: int = FOLD_EVERY) -> DataFrame:
     """Current metrics: each customer's row from its latest batch.
 
     ``schema`` is the schema of :func:`running_metrics` on the source.
     """
     value_type = schema["monetary"].dataType
-    latest = _latest_rows(spark, table_base, schema)
+    latest = _latest_rows(_since_fold(read_batches(spark, table_path, schema), fold_every))
     return latest.select(
         "customer_id",
         calendar_days(as_of, F.col("m.last_ts")).alias("recency_days"),

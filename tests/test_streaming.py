@@ -5,15 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from segwise.operators.metrics import metrics_output
 from segwise.plans import exports, rfm
 from segwise.sources.tables import purchase_transactions, read_table
 from segwise.streaming import file_streams as FS
+from segwise.streaming import incremental
 from segwise.streaming.incremental import MetricsStore, landed_on, with_ingest_day
-from segwise.streaming.metrics_stream import (compact_metrics_table, read_metrics_table, running_metrics,
-                                               start_metrics_stream)
+from segwise.streaming.metrics_stream import read_metrics_table, running_metrics, start_metrics_stream
 from tests.conftest import assert_same_rows, scale_dir, spark_rows
 
 CUTOFF = dt.datetime(2024, 6, 1)
@@ -28,20 +29,17 @@ def test_metrics_stream_survives_restart(spark):
     raw = read_table(spark, data_dir, "customer_transactions")
     src = tempfile.mkdtemp(prefix="src-")
     out = tempfile.mkdtemp(prefix="out-")
-    ckpt = f"{out}/_checkpoint"
     _write_phase(raw.where(F.col("ingested_at") < F.lit(CUTOFF)), src, 3)
 
     def run():
         stream = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).parquet(src)
-        start_metrics_stream(spark, purchase_transactions(stream), out, ckpt).awaitTermination()
+        start_metrics_stream(spark, purchase_transactions(stream), f"{out}/metrics", f"{out}/checkpoint", fold_every=2).awaitTermination()
         return running_metrics(purchase_transactions(stream)).schema
 
-    schema = run()
-    assert compact_metrics_table(spark, out, schema)
-    assert not compact_metrics_table(spark, out, schema)  # nothing new to fold
-    _write_phase(raw.where(F.col("ingested_at") >= F.lit(CUTOFF)), src, 2)
     run()
-    got = metrics_output(read_metrics_table(spark, out, rfm.AS_OF, schema))
+    _write_phase(raw.where(F.col("ingested_at") >= F.lit(CUTOFF)), src, 2)
+    schema = run()
+    got = metrics_output(read_metrics_table(spark, f"{out}/metrics", rfm.AS_OF, schema, fold_every=2))
     assert_same_rows(spark_rows(got), spark_rows(rfm.customer_metrics(spark, data_dir)))
 
 
@@ -59,6 +57,51 @@ def test_incremental_merge_is_idempotent(spark):
     assert_same_rows(spark_rows(got), spark_rows(rfm.customer_metrics(spark, data_dir)))
 
 
+def test_a_merge_stopped_halfway_is_repeated(spark, monkeypatch):
+    purchases = with_ingest_day(read_table(spark, scale_dir("sf0.001"), "customer_transactions"))
+    days = [r[0] for r in purchases.select("ingest_day").distinct().orderBy("ingest_day").collect()]
+    store = MetricsStore(spark, tempfile.mkdtemp(prefix="merge-"), purchases.schema["value"].dataType)
+    store.merge(purchases, days[:500])
+    before = spark_rows(store.read(rfm.AS_OF))
+    write = incremental.write_batch
+
+    def stop_before_metrics(df, path, batch_id):
+        if path == store.metrics_path:
+            raise RuntimeError("stopped")
+        write(df, path, batch_id)
+
+    monkeypatch.setattr(incremental, "write_batch", stop_before_metrics)
+    with pytest.raises(RuntimeError, match="stopped"):
+        store.merge(purchases, days[500:])
+    assert sorted(spark_rows(store.read(rfm.AS_OF))) == sorted(before)  # the last state stays readable
+    monkeypatch.undo()
+    assert store.merge(purchases, days[500:])
+    assert_same_rows(spark_rows(metrics_output(store.read(rfm.AS_OF))), spark_rows(rfm.customer_metrics(spark, scale_dir("sf0.001"))))
+
+
+def test_a_batch_stopped_halfway_is_replayed(spark, monkeypatch):
+    data_dir = scale_dir("sf0.001")
+    src, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
+    lines = read_table(spark, data_dir, "transaction_csv_lines")
+    lines.write.mode("append").parquet(src)
+    write = FS.write_batch
+
+    def run():
+        stream = spark.readStream.schema(lines.schema).parquet(src)
+        FS.start_transaction_ingest(spark, stream, out, f"{out}/checkpoint").awaitTermination()
+
+    def stop_after_rows(df, path, batch_id):
+        write(df, path, batch_id)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(FS, "write_batch", stop_after_rows)
+    with pytest.raises(Exception, match="stopped"):
+        run()
+    monkeypatch.undo()
+    run()
+    assert_same_rows(spark_rows(FS.read_output(spark, out, "rows", FS.TYPED_SCHEMA)), spark_rows(exports.read_transaction_csv(spark, data_dir)))
+
+
 def _lines_phases(spark, data_dir, table, src):
     lines = read_table(spark, data_dir, table)
     ids = sorted(r[0] for r in lines.select("file_id").distinct().collect())
