@@ -18,12 +18,15 @@ from segwise.operators import summaries as Y
 from segwise.operators.segments import ActionCatalog, with_rule_segments
 from segwise.operators.snapshots import (consecutive_moves, customer_moves, month_starts, segment_moves,
                                          segment_sizes, snapshot_segments)
+from segwise.operators.value_summaries import period_edges, read_summaries, store_summaries
+from segwise.session import new_output_dir
 from segwise.sources import tables as T
 from segwise.plans.outputs import output_base
 from segwise.sources.files import publish
 
 # As-of date of the warehouse queries over the purchase table.
 AS_OF = "2026-01-01"
+VALUE_DAYS = ("2023-01-01", "2025-12-31")  # first and last day of the amounts summed up by period
 # Fixed date and time the scoring script measures elapsed days to.
 SCRIPT_AS_OF = "2026-02-26 00:00:00"
 # As-of dates of the shared demo tables.
@@ -339,3 +342,10 @@ def customer_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     segs = snapshot_segments(purchases(spark, data_dir), dates)
     return segs.select("customer_id", "as_of", "segment", F.col("r_score").cast("int"),
                        F.col("f_score").cast("int"), F.col("m_score").cast("int"))
+
+
+def purchase_value_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantile edges of purchase amounts per month, quarter and year, from stored daily summaries."""
+    path = new_output_dir(spark, "purchase_value_summaries")
+    store_summaries(purchases(spark, data_dir), path)
+    return period_edges(read_summaries(spark, path), *(dt.date.fromisoformat(day) for day in VALUE_DAYS))
