@@ -3,7 +3,8 @@
 The corpus is a weighted de Bruijn graph.  Its nodes are word pairs, and each
 occurrence of three words leads from their first pair to their second.  Only these
 edges are counted in the text.  A pair occurs as often as the edges that leave it
-say, plus once for each piece of text that ends with it.  Words follow in the same way.
+say, plus once for each piece of text that ends with it.  Single words are counted
+first, as the commonest ones get short codes that keep the table of edges small.
 
 Where all occurrences of a pair continue to the same next pair, and that one is
 reached from nowhere else, the two are one step of a path without branches.  These
@@ -71,10 +72,10 @@ def _counts(documents: DataFrame, runs_of: Callable[[list[bytes]], Iterable[byte
     return texts.mapInArrow(count, "lang string, phrase string, f bigint").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
 
 
-def _word_codes(documents: DataFrame) -> dict[bytes, bytes]:
-    """Codes of two or three characters for the commonest words."""
-    words = _counts(documents, lambda words: words).groupBy("phrase").agg(F.sum("f").alias("f"))
-    common = [row["phrase"].encode() for row in words.orderBy(F.desc("f"), "phrase").limit(COMMON_WORDS).collect()]
+def _word_codes(words: DataFrame) -> dict[bytes, bytes]:
+    """Codes of two or three characters for the commonest of the counted ``words``."""
+    totals = words.groupBy("phrase").agg(F.sum("f").alias("f"))
+    common = [row["phrase"].encode() for row in totals.orderBy(F.desc("f"), "phrase").limit(COMMON_WORDS).collect()]
     letters = [bytes([c]) for c in range(33, 127)]
     codes = (b"".join(code) for size in (2, 3) for code in product(letters, repeat=size))
     return dict(zip(common, islice(codes, len(common))))
@@ -83,7 +84,6 @@ def _word_codes(documents: DataFrame) -> dict[bytes, bytes]:
 def _runs(documents: DataFrame, codes: dict[bytes, bytes]) -> DataFrame:
     """Counts of the runs of three words, and of the shorter runs that end a piece.
 
-    One run starts at each word, so the counts add up to the number of words.
     Words are written as their codes, and those without one after a tab.
     """
 
@@ -114,10 +114,10 @@ def _has_words(count: int) -> Column:
     return F.length("phrase") - F.length(F.replace("phrase", F.lit(" "))) == count - 1
 
 
-def _flow(runs: DataFrame, words: int, least: int) -> DataFrame:
-    """Frequent phrases of one or two words: what flows out of each, and what ends there."""
-    rows = runs if words == 1 else runs.where(F.contains("phrase", F.lit(" ")))
-    return rows.groupBy("lang", first_words("phrase", words).alias("phrase")).agg(F.sum("f").alias("f")).where(F.col("f") >= least)
+def _pairs(runs: DataFrame, least: int) -> DataFrame:
+    """Frequent pairs of words: what flows out of each, and what ends there."""
+    return (runs.where(F.contains("phrase", F.lit(" "))).groupBy("lang", first_words("phrase", 2).alias("phrase"))
+            .agg(F.sum("f").alias("f")).where(F.col("f") >= least))
 
 
 def _paths(edges: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -159,11 +159,12 @@ def collocations(documents: DataFrame, least: int = 10, absorbed_percent: int =
     ``score`` and ``path``, the whole phrase that this one never occurs without.  A
     null language counts as ``und``; null and empty texts have no words.
     """
-    codes = _word_codes(documents)
+    all_words = stored(_counts(documents, lambda words: words), "words")
+    words = all_words.where(F.col("f") >= least)
+    codes = _word_codes(all_words)
     runs = stored(_runs(documents, codes), "runs")
     edges = stored(_decoded(runs.where((F.col("f") >= least) & _has_words(3)), codes), "edges")
-    pairs = stored(_decoded(_flow(runs, 2, least), codes), "pairs")
-    words = _decoded(_flow(runs, 1, least), codes)
+    pairs = stored(_decoded(_pairs(runs, least), codes), "pairs")
 
     longer = edges.select("lang", F.explode(F.array(first_words("phrase", 2), last_words("phrase", 2))).alias("phrase"), F.col("f").alias("longer"))
     free = pairs.join(longer.groupBy("lang", "phrase").agg(F.max("longer").alias("longer")), ["lang", "phrase"], "left").where(
@@ -181,6 +182,6 @@ def collocations(documents: DataFrame, least: int = 10, absorbed_percent: int =
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = scored.select("lang", "phrase", "a", "cut.score", "cut.l", "cut.r").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
     ranked = stored(ranked, "ranked")
-    sizes = runs.groupBy("lang").agg(F.sum("f").alias("n"))
+    sizes = all_words.groupBy("lang").agg(F.sum("f").alias("n"))
     return _whole_phrases(ranked, _paths(edges, pairs)).join(sizes, "lang").select(
         "lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score", "path")
