@@ -27,7 +27,7 @@ from segwise.llm.tables import small_side, stored
 UNKNOWN_LANGUAGE = "und"
 PIECE_ENDS = re.compile(rb"[.,;:!?\x0A-\x0D]")
 COMMON_WORDS = 50_000  # words that have a short code while runs are counted
-HELD_RUNS = 250_000  # runs that a task counts at once
+HELD_RUNS = 100_000  # runs that a task counts at once
 PHRASES_BROADCAST = 200_000  # phrases and their counts, about 10 MB
 
 
@@ -51,8 +51,8 @@ def _counts(documents: DataFrame, runs_of: Callable[[list[bytes]], Iterable[byte
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = defaultdict(list), 0
         for batch in batches:
-            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-                runs = held[lang]
+            for lang, text in zip(batch["lang"], batch["text"]):  # one text at a time, as some are long
+                runs, text = held[lang.as_py()], text.as_py()
                 size -= len(runs)
                 for piece in PIECE_ENDS.split(text.lower()):  # of bytes, lower() changes A-Z only
                     runs += runs_of(piece.split())
