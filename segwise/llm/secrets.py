@@ -35,9 +35,20 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
-    Rule("github_token", r"github_pat_[A-Za-z0-9_]{22,}"),
+    Rule("github_token", r"github_pat_[A-Za-z0-9_]{22,}|gh[opusr]_[A-Za-z0-9]{36,}"),
+    Rule("gitlab_token", r"glpat-[A-Za-z0-9_-]{20,}"),
+    Rule("slack_token", r"xox[abeoprs]-[A-Za-z0-9-]{10,}"),
+    Rule("slack_webhook", r"hooks\.slack\.com/services/[A-Za-z0-9/]{20,}"),
+    Rule("google_key", r"AIza[A-Za-z0-9_-]{35}"),
+    Rule("payment_key", r"[rs]k_live_[A-Za-z0-9]{24,}"),
+    Rule("package_token", r"npm_[A-Za-z0-9]{36}|pypi-[A-Za-z0-9_-]{50,}"),
+    Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
+    Rule("url_password", r"[A-Za-z][A-Za-z0-9+.-]{1,20}://[^\x00-\x20/:@]{1,100}:([^\x00-\x20/:@]{3,100})@", 1),
 )
+BASE_RULES = 3  # the first rules, whose places make up a document's checksum
+SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 _GAP = "\0"
+_CHOICES = 8  # largest set of single characters that is spelt out
 
 
 def _texts(parsed) -> list[str]:
@@ -46,6 +57,8 @@ def _texts(parsed) -> list[str]:
     for op, value in parsed:
         if op is ops.LITERAL:
             parts = [chr(value).lower()]
+        elif op is ops.IN and len(value) <= _CHOICES and all(kind is ops.LITERAL for kind, _ in value):
+            parts = sorted({chr(char).lower() for _, char in value})
         elif op is ops.SUBPATTERN:
             parts = _texts(value[3])
         elif op is ops.BRANCH:
@@ -82,22 +95,25 @@ def _spans(rule: Rule, rank: int) -> Column:
     """Matches of a rule: (start, rank, end, kind), counted in characters.
 
     Texts between the matches and the matches themselves take turns, so running
-    sums of their lengths give the places.
+    sums of their lengths give the places.  Each step adds to every sum the one
+    that lies twice as far back as in the step before, so the steps grow with the
+    logarithm of the number of matches.
     """
     pattern = F.lit(rule.pattern)
     parts = F.arrays_zip(F.split("text", rule.pattern, -1).alias("before"), F.regexp_extract_all("text", pattern, F.lit(0)).alias("match"),
                          F.regexp_extract_all("text", pattern, F.lit(rule.group)).alias("value"))
-    empty = F.struct(F.lit(0).alias("at"), F.lit(None).cast("array<struct<start:int,rank:int,end:int,kind:string>>").alias("found"))
-    empty = empty.withField("found", F.coalesce(empty["found"], F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")))
+    # The text after the last match is a part without a match.
+    lengths = F.transform(parts, lambda part: F.struct(
+        (F.length(part["before"]) + F.coalesce(F.length(part["match"]), F.lit(0))).alias("end"), F.length(part["match"]).alias("length"),
+        F.coalesce(F.length(part["value"]) >= rule.least, F.lit(False)).alias("fits")))
 
-    def add(done: Column, part: Column) -> Column:
-        start = done["at"] + F.length(part["before"])
-        end = start + F.length(part["match"])
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-        return F.struct(F.coalesce(end, start).alias("at"),
-                        F.when(F.length(part["value"]) >= rule.least, F.array_append(done["found"], span)).otherwise(done["found"]).alias("found"))
+    def add_earlier(sums: Column, back: Column) -> Column:
+        return F.when(F.size(sums) <= back, sums).otherwise(F.transform(sums, lambda part, i: part.withField(
+            "end", part["end"] + F.when(i >= back, F.get(sums, i - back)["end"]).otherwise(0))))
 
-    return F.aggregate(parts, empty, add, lambda done: done["found"])
+    steps = F.array(*(F.lit(1 << step) for step in range(31)))
+    return F.aggregate(steps, lengths, add_earlier, lambda sums: F.transform(F.filter(sums, lambda part: part["fits"]), lambda part: F.struct(
+        (part["end"] - part["length"]).alias("start"), F.lit(rank).alias("rank"), part["end"].alias("end"), F.lit(rule.kind).alias("kind"))))
 
 
 def secret_spans(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -116,7 +132,7 @@ def secret_spans(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataF
     found = []
     for rank, rule in enumerate(rules):
         spans = _spans(rule, rank)
-        none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
+        none = F.array().cast(SPANS)
         possible = F.col("doc_id").isNull() | F.array_contains("kinds", rule.kind) if rule in indexed else F.col("text").rlike(rule.pattern)
         found.append(F.when(possible, spans).otherwise(none))
     return rows.select("doc_id", F.array_sort(F.concat(*found)).alias("spans"))
