@@ -36,7 +36,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sixteen shards of near equal bytes, with each document's place in its shard."""
     return sharding.shard_index(_table(spark, data_dir, "documents"), shards=16).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("position").cast("bigint").alias("slot"),
-        F.lit(None).cast("int").alias("grown_shard"))
+        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot", "map_version")
 
 
 def _fold(parts: int):
@@ -66,7 +66,7 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passwords, access keys and other secrets in each document, with their places."""
     found = secrets.secret_spans(_table(spark, data_dir, "documents"))
-    base = F.filter("spans", lambda span: span["rank"] < 3)
+    base = F.filter("spans", lambda span: span["rank"] < secrets.BASE_RULES)
     listed = lambda spans: F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
     count = lambda kind: F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     return found.select("doc_id", count("assign"), count("access"), count("hex"),

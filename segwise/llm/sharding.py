@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segwise.llm.tables import stored
+from segwise.session import new_output_dir
 from segwise.sources.files import publish, read_current
 
 SLOTS = 4096
-SLOT_MAP = "slot int, shard int, bytes bigint, records bigint, start bigint"
+SLOT_MAP = "version int, slot int, shard int, bytes bigint, records bigint, start bigint"
 
 
 def assign_slots(sizes: dict[int, int], shards: int, previous: dict[int, int] | None = None) -> dict[int, int]:
@@ -53,26 +54,45 @@ def assign_slots(sizes: dict[int, int], shards: int, previous: dict[int, int] |
     return result
 
 
-def _slotted(documents: DataFrame) -> DataFrame:
-    """``documents`` with the size of each record in bytes, its checksum and its virtual slot."""
+def _sizes(documents: DataFrame) -> DataFrame:
+    """Size of each record in bytes, its checksum and its virtual slot, beside the columns it has."""
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    rows = documents.withColumns({"_bytes": F.octet_length(text).cast("bigint") + 1, "_crc32": F.crc32(text)})
-    return rows.withColumn("_slot", F.pmod(F.xxhash64("doc_id", "_crc32"), F.lit(SLOTS)).cast("int"))
+    rows = documents.select("*", (F.octet_length(text).cast("bigint") + 1).alias("size"), F.crc32(text).alias("text_crc32")).drop("text")
+    return rows.withColumn("virtual_slot", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(SLOTS)).cast("int"))
 
 
-def slot_map(slotted: DataFrame, shards: int, previous: DataFrame | None = None) -> DataFrame:
-    """The map of all slots: shard, bytes, records and the position of the slot's first record in its shard."""
+def publish_slot_map(records: DataFrame, shards: int, map_folder: str) -> DataFrame:
+    """Edit the map in ``map_folder`` for the sizes of ``records``, store it as the next version and return it.
+
+    Each of the ``SLOTS`` rows holds the slot's shard, its bytes and records, and
+    the position of its first record in the shard.
+    """
+    spark = records.sparkSession
+    try:
+        previous = read_current(spark, map_folder).collect()
+    except FileNotFoundError:
+        previous = []
     # One row per slot, so at most SLOTS rows come to the driver.
-    sums = {slot: (size, records) for slot, size, records in
-            slotted.groupBy("_slot").agg(F.sum("_bytes"), F.count(F.lit(1))).collect()}
-    old = {row["slot"]: row["shard"] for row in previous.collect()} if previous is not None else None
-    shard_of = assign_slots({slot: sums.get(slot, (0, 0))[0] for slot in range(SLOTS)}, shards, old)
+    sums = {slot: (size, count) for slot, size, count in
+            records.groupBy("virtual_slot").agg(F.sum("size"), F.count(F.lit(1))).collect()}
+    shard_of = assign_slots({slot: sums.get(slot, (0, 0))[0] for slot in range(SLOTS)}, shards, {row["slot"]: row["shard"] for row in previous})
+    version = max((row["version"] for row in previous), default=0) + 1
     rows, filled = [], [0] * shards
     for slot in range(SLOTS):
-        size, records = sums.get(slot, (0, 0))
-        rows.append((slot, shard_of[slot], size, records, filled[shard_of[slot]]))
-        filled[shard_of[slot]] += records
-    return slotted.sparkSession.createDataFrame(rows, SLOT_MAP)
+        size, count = sums.get(slot, (0, 0))
+        rows.append((version, slot, shard_of[slot], size, count, filled[shard_of[slot]]))
+        filled[shard_of[slot]] += count
+    publish(spark.createDataFrame(rows, SLOT_MAP), map_folder, partitions=1)
+    return read_current(spark, map_folder)
+
+
+def _placed(records: DataFrame, shards: int, map_folder: str | None) -> DataFrame:
+    """``records`` with the shard that the stored map names, their position in it and the map's version."""
+    slots = publish_slot_map(records, shards, map_folder or new_output_dir(records.sparkSession, "slot-map"))
+    slots = F.broadcast(slots.select(F.col("slot").alias("virtual_slot"), "shard", "start", F.col("version").alias("map_version")))
+    in_slot = Window.partitionBy("virtual_slot").orderBy("doc_id", "text_crc32")
+    return (records.withColumn("place", F.row_number().over(in_slot) - 1).join(slots, "virtual_slot")
+            .withColumn("position", F.col("place") + F.col("start")).drop("place", "start"))
 
 
 def sharded(documents: DataFrame, shards: int = 16, map_folder: str | None = None) -> DataFrame:
@@ -83,28 +103,19 @@ def sharded(documents: DataFrame, shards: int = 16, map_folder: str | None = Non
     counts as empty; ``doc_id`` may be null or repeat.  Input columns named
     ``shard`` or ``position`` are replaced.
     """
-    slotted = _slotted(documents.drop("shard", "position"))
-    previous = None
-    if map_folder:
-        try:
-            previous = read_current(documents.sparkSession, map_folder)
-        except FileNotFoundError:
-            pass
-    slots = slot_map(slotted, shards, previous)
-    if map_folder:
-        publish(slots, map_folder, partitions=1)
-    return _placed(slotted, slots).drop("_bytes", "_crc32", "_slot")
-
-
-def _placed(slotted: DataFrame, slots: DataFrame) -> DataFrame:
-    in_slot = Window.partitionBy("_slot").orderBy("doc_id", "_crc32")
-    slots = F.broadcast(slots.select(F.col("slot").alias("_slot"), "shard", F.col("start").alias("_start")))
-    return (slotted.withColumn("position", F.row_number().over(in_slot) - 1).join(slots, "_slot")
-            .withColumn("position", F.col("position") + F.col("_start")).drop("_start"))
-
-
-def shard_index(documents: DataFrame, shards: int = 16) -> DataFrame:
-    """Where each document goes, without its text: ``doc_id``, ``size``, ``text_crc32``, ``shard``, ``position``."""
-    records = stored(_slotted(documents.select("doc_id", "text")).select("doc_id", "_bytes", "_crc32", "_slot"), "records")
-    return _placed(records, slot_map(records, shards)).select(
-        "doc_id", F.col("_bytes").alias("size"), F.col("_crc32").alias("text_crc32"), "shard", "position")
+    # Only ids and sizes are put in order; whole rows then meet their place by a key of their own.
+    row = F.struct(*(F.col(f"`{name}`") for name in documents.columns if name not in ("shard", "position")))
+    rows = stored(documents.select(F.monotonically_increasing_id().alias("key"), row.alias("row")), "rows")
+    records = stored(_sizes(rows.select("key", "row.doc_id", "row.text")), "records")
+    places = _placed(records, shards, map_folder).select("key", "shard", "position")
+    return rows.join(places, "key").select("row.*", "shard", "position")
+
+
+def shard_index(documents: DataFrame, shards: int = 16, map_folder: str | None = None) -> DataFrame:
+    """Where each document goes, without its text, by the same rules as ``sharded``.
+
+    Returns ``doc_id``, ``size``, ``text_crc32``, ``shard``, ``position``, ``virtual_slot``
+    and ``map_version``, the version of the stored map that placed it.
+    """
+    records = stored(_sizes(documents.select("doc_id", "text")), "records")
+    return _placed(records, shards, map_folder).select("doc_id", "size", "text_crc32", "shard", "position", "virtual_slot", "map_version")
