@@ -13,11 +13,11 @@ import argparse
 import inspect
 import sys
 
-from segwise.plans import clusters, exports, files, jobs, outcomes, rfm, streams
+from segwise.plans import clusters, exports, files, jobs, next_purchases, outcomes, rfm, streams
 from segwise.session import build_session
 from segwise.sources.files import publish
 
-MODULES = [rfm, exports, clusters, jobs, outcomes, streams]
+MODULES = [rfm, exports, clusters, jobs, next_purchases, outcomes, streams]
 
 
 def available_jobs() -> dict:

@@ -12,7 +12,7 @@ import pytest
 from segwise.session import build_session
 
 TABLES = ["customer_transactions", "transaction_csv_lines", "segment_csv_lines",
-          "segment_actions", "orders", "lineitem", "events"]
+          "segment_actions", "orders", "lineitem", "part", "events"]
 
 
 def data_root() -> str:
