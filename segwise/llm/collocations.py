@@ -16,8 +16,10 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice, product
+from itertools import groupby, islice, product
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +29,7 @@ from segwise.llm.tables import small_side, stored
 UNKNOWN_LANGUAGE = "und"
 PIECE_ENDS = re.compile(rb"[.,;:!?\x0A-\x0D]")
 COMMON_WORDS = 50_000  # words that have a short code while runs are counted
+WORD_BITS = 1 << 24  # places for the checksums of frequent words, 2 MB
 HELD_RUNS = 100_000  # runs that a task counts at once
 PHRASES_BROADCAST = 200_000  # phrases and their counts, about 10 MB
 
@@ -81,18 +84,34 @@ def _word_codes(words: DataFrame) -> dict[bytes, bytes]:
     return dict(zip(common, islice(codes, len(common))))
 
 
-def _runs(documents: DataFrame, codes: dict[bytes, bytes]) -> DataFrame:
-    """Counts of the runs of three words, and of the shorter runs that end a piece.
+def _frequent_words(words: DataFrame) -> bytes:
+    """Bits that are set at the checksums of ``words``; all other words are surely not among them."""
+    place = F.crc32(F.col("phrase").cast("binary")) % WORD_BITS
+    rows = words.select(place.alias("place")).groupBy(F.expr("place div 64").alias("part")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("bits")).collect()  # WORD_BITS / 64 rows at most
+    bits = np.zeros(WORD_BITS // 64, "<i8")
+    for part, value in rows:
+        bits[part] = value
+    return bits.tobytes()
 
-    Words are written as their codes, and those without one after a tab.
+
+def _runs(documents: DataFrame, codes: dict[bytes, bytes], frequent: bytes) -> DataFrame:
+    """Counts of the runs of three words, and of the pairs that end a piece.
+
+    Words are written as their codes, and those without one after a tab.  No frequent
+    phrase holds a rare word, so pieces end before such a word and go on after it.
     """
 
+    def code(word: bytes) -> bytes:
+        place = crc32(word) % WORD_BITS
+        return b"\t" + word if frequent[place >> 3] >> (place & 7) & 1 else b""
+
     def runs_of(words: list[bytes]) -> Iterable[bytes]:
-        words = [codes.get(word) or b"\t" + word for word in words]
-        if len(words) > 1:
-            yield from map(b" ".join, zip(words, words[1:], words[2:]))
-            yield words[-2] + b" " + words[-1]
-        yield from words[-1:]
+        words = [codes.get(word) or code(word) for word in words]
+        for part in ([words] if b"" not in words else (list(part) for known, part in groupby(words, bool) if known)):
+            if len(part) > 1:
+                yield from map(b" ".join, zip(part, part[1:], part[2:]))
+                yield part[-2] + b" " + part[-1]
 
     return _counts(documents, runs_of)
 
@@ -116,7 +135,7 @@ def _has_words(count: int) -> Column:
 
 def _pairs(runs: DataFrame, least: int) -> DataFrame:
     """Frequent pairs of words: what flows out of each, and what ends there."""
-    return (runs.where(F.contains("phrase", F.lit(" "))).groupBy("lang", first_words("phrase", 2).alias("phrase"))
+    return (runs.groupBy("lang", first_words("phrase", 2).alias("phrase"))
             .agg(F.sum("f").alias("f")).where(F.col("f") >= least))
 
 
@@ -161,8 +180,8 @@ def collocations(documents: DataFrame, least: int = 10, absorbed_percent: int =
     """
     all_words = stored(_counts(documents, lambda words: words), "words")
     words = all_words.where(F.col("f") >= least)
-    codes = _word_codes(all_words)
-    runs = stored(_runs(documents, codes), "runs")
+    codes = _word_codes(words)
+    runs = stored(_runs(documents, codes, _frequent_words(words)), "runs")
     edges = stored(_decoded(runs.where((F.col("f") >= least) & _has_words(3)), codes), "edges")
     pairs = stored(_decoded(_pairs(runs, least), codes), "pairs")
 

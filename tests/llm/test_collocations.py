@@ -41,6 +41,7 @@ def rows():
     words = ["the", "The", "of", "new", "york", "été", "x", "\U0001F600", "～", "a b"]
     texts = ["".join(rng.choice(words) + rng.choice([" ", " ", " ", "  ", "\t", ". ", ",", "\n"]) for _ in range(60)) for _ in range(60)]
     texts += ["under the terms of this license you may copy"] * 12 + [None, "", " . ", "one", "go go go go go go go go go go go go go go"]
+    texts += [f"new york rare{i} of the x rare{i} rare{i}" for i in range(12)]
     return [(i, text, ("en", "fr", None)[i % 3 if i < 60 else 0], "x", 1) for i, text in enumerate(texts)]
 
 
