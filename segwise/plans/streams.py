@@ -20,19 +20,20 @@ from segwise.streaming.metrics_stream import (glob_path, read_metrics_table, run
 
 # Latest landing days that are merged one by one, after a first load of all before.
 DAILY_MERGES = 7
+# Every batch opens and saves the state of all customers, so batches are cut by size, however small the files are.
+BATCH_BYTES = 1 << 30
 
 
-def _stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+def _stream(spark: SparkSession, data_dir: str, name: str, **options: int) -> DataFrame:
     path = table_path(data_dir, name)
     schema = spark.read.parquet(path).schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(glob_path(path)))
+    return spark.readStream.schema(schema).options(**options).parquet(glob_path(path))
 
 
 def streaming_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer metrics maintained by a restartable streaming aggregation."""
     base = new_output_dir(spark, "streaming_customer_metrics")
-    source = purchase_transactions(_stream(spark, data_dir, "customer_transactions"))
+    source = purchase_transactions(_stream(spark, data_dir, "customer_transactions", maxBytesPerTrigger=BATCH_BYTES))
     start_metrics_stream(spark, source, f"{base}/metrics", f"{base}/checkpoint").awaitTermination()
     schema = running_metrics(source).schema
     return metrics_output(read_metrics_table(spark, f"{base}/metrics", AS_OF, schema))
@@ -57,7 +58,7 @@ def incremental_metrics_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_transaction_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed purchase rows of export files ingested as a stream."""
     base = new_output_dir(spark, "transaction_csv_ingest")
-    lines = _stream(spark, data_dir, "transaction_csv_lines")
+    lines = _stream(spark, data_dir, "transaction_csv_lines", maxFilesPerTrigger=1)
     FS.start_transaction_ingest(spark, lines, base, f"{base}/_checkpoint").awaitTermination()
     return FS.read_output(spark, base, "rows", FS.TYPED_SCHEMA)
 
@@ -65,7 +66,7 @@ def streaming_transaction_csv_ingest(spark: SparkSession, data_dir: str) -> Data
 def streaming_segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-file segment report of segment exports ingested as a stream."""
     base = new_output_dir(spark, "segment_report_stream")
-    lines = _stream(spark, data_dir, "segment_csv_lines")
+    lines = _stream(spark, data_dir, "segment_csv_lines", maxFilesPerTrigger=1)
     actions = read_table(spark, data_dir, "segment_actions")
     FS.start_segment_report_stream(spark, lines, actions, base, f"{base}/_checkpoint").awaitTermination()
     return FS.read_output(spark, base, "report", FS.REPORT_SCHEMA)

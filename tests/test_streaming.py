@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from segwise.operators.metrics import metrics_output
-from segwise.plans import exports, rfm
+from segwise.plans import exports, rfm, streams
 from segwise.sources.tables import purchase_transactions, read_table
 from segwise.streaming import file_streams as FS
 from segwise.streaming import incremental
@@ -154,3 +155,14 @@ def test_a_merge_reads_only_its_days(spark):
     plan = landed_on(purchases, [day])._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(ingested_at" in plan and "LessThan(ingested_at" in plan
     assert landed_on(purchases, [day]).count() == purchases.where(F.col("ingest_day") == day).count() > 0
+
+
+def test_small_files_share_a_batch(spark, tmp_path, monkeypatch):
+    day = dt.datetime(2025, 12, 30)
+    rows = spark.createDataFrame([(f"C{i % 5}", i // 2, day, 1.5) for i in range(60)], "customer_id string, order_id long, purchase_date timestamp_ntz, order_value double")
+    rows.repartition(6).write.parquet(str(tmp_path / "customer_transactions.parquet"))
+    monkeypatch.setattr(streams, "new_output_dir", lambda spark, name: str(tmp_path / name))
+    found = spark_rows(streams.streaming_customer_metrics(spark, str(tmp_path)))
+    assert sorted(found) == [(f"C{i}", 2, 12, 18.0) for i in range(5)]
+    batches = [name for name in os.listdir(tmp_path / "streaming_customer_metrics/checkpoint/commits") if name.isdigit()]
+    assert batches == ["0"]
