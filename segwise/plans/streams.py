@@ -58,7 +58,8 @@ def incremental_metrics_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_transaction_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed purchase rows of export files ingested as a stream."""
     base = new_output_dir(spark, "transaction_csv_ingest")
-    lines = _stream(spark, data_dir, "transaction_csv_lines", maxFilesPerTrigger=1)
+    # One batch takes all that has arrived, as the lines of an export may be stored in several files.
+    lines = _stream(spark, data_dir, "transaction_csv_lines")
     FS.start_transaction_ingest(spark, lines, base, f"{base}/_checkpoint").awaitTermination()
     return FS.read_output(spark, base, "rows", FS.TYPED_SCHEMA)
 

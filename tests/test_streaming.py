@@ -166,3 +166,17 @@ def test_small_files_share_a_batch(spark, tmp_path, monkeypatch):
     assert sorted(found) == [(f"C{i}", 2, 12, 18.0) for i in range(5)]
     batches = [name for name in os.listdir(tmp_path / "streaming_customer_metrics/checkpoint/commits") if name.isdigit()]
     assert batches == ["0"]
+
+
+def _store_in_parts(spark, folder, table, lines):
+    """Store the lines of export 1 one by one, each in a file of its own."""
+    for number, line in enumerate(lines, 1):
+        row = spark.createDataFrame([(1, number, line)], "file_id long, line_no int, line string")
+        row.coalesce(1).write.mode("append").parquet(str(folder / f"{table}.parquet"))
+
+
+def test_an_export_stored_in_parts_is_ingested_whole(spark, tmp_path):
+    # Made-up export.
+    _store_in_parts(spark, tmp_path, "transaction_csv_lines", ["customer_id,order_id,purchase_date,order_value", "C1,1,2024-01-01,2.5", "C2,2,2024-01-02,3"])
+    rows = streams.streaming_transaction_csv_ingest(spark, str(tmp_path)).collect()
+    assert sorted((row["line_no"], row["customer_id"]) for row in rows) == [(2, "C1"), (3, "C2")]
