@@ -180,3 +180,12 @@ def test_an_export_stored_in_parts_is_ingested_whole(spark, tmp_path):
     _store_in_parts(spark, tmp_path, "transaction_csv_lines", ["customer_id,order_id,purchase_date,order_value", "C1,1,2024-01-01,2.5", "C2,2,2024-01-02,3"])
     rows = streams.streaming_transaction_csv_ingest(spark, str(tmp_path)).collect()
     assert sorted((row["line_no"], row["customer_id"]) for row in rows) == [(2, "C1"), (3, "C2")]
+
+
+def test_a_segment_file_stored_in_parts_is_reported_whole(spark, tmp_path):
+    # Made-up export.
+    _store_in_parts(spark, tmp_path, "segment_csv_lines", ["segment,recency,frequency,monetary", "Lost,300,1,2", "Loyal,3,10,20"])
+    spark.createDataFrame([("report", "Lost", "Call", "Llamar")], "action_set string, segment string, action_en string, action_es string").write.parquet(
+        str(tmp_path / "segment_actions.parquet"))
+    rows = streams.streaming_segment_report(spark, str(tmp_path)).collect()
+    assert sorted((row["segment"], row["customers"]) for row in rows) == [("Lost", 1), ("Loyal", 1)]
