@@ -2,18 +2,22 @@
 
 A file is read in ranges by many tasks, none of which can tell on its own whether
 its first line is inside quotes.  But every line says what it would do in either
-case: leave the state as it is, swap it, or set it.  Such steps can be joined, first
-along the lines of a range and then along the ranges of a file, so each line learns
-its state although no task sees the whole file.  Only the records that do run over
-several lines are put together by a shuffle.
+case: leave the state as it is, swap it, or set it.  A first pass joins these steps
+over each range and keeps one row per range.  With the state at the start of every
+range known, a second pass puts the records together where they are read.  Only the
+pieces of records that run over the border of two ranges are shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from segwise.operators.ranking import broadcast_bounded
 from segwise.operators.scoring import materialize
 
 # The text of a quoted field without its closing quote, and a whole field that ends before a comma.
@@ -21,6 +25,7 @@ _OPEN = '[^"]*+(?:""[^"]*+)*+'
 _FIELD = f'[ \\t]*+(?:"{_OPEN}"|(?:[^,"][^,]*+)?+)'
 OPENS = f'^(?:{_FIELD},)*+[ \\t]*+"{_OPEN}\\z'  # a line that leaves a quoted field open
 STAYS_OPEN = f'^{_OPEN}(?:\\z|"[^,]*+,(?:{_FIELD},)*+[ \\t]*+"{_OPEN}\\z)'  # the same for a line that begins inside quotes
+RECORDS = ["file_name", "block", "line_no", "line", "continues", "open"]
 
 
 def _quoted_before(rows: DataFrame, keys: list[str], order: str) -> Column:
@@ -39,6 +44,71 @@ def _state(start: Column, steps: Column) -> Column:
     return F.coalesce(steps["set"], start) != (steps["swaps"] % 2 == 1)
 
 
+def _runs(batch: pa.RecordBatch) -> list[tuple[int, int]]:
+    """First and last border of the lines of each range in ``batch``."""
+    before, after = batch.slice(0, max(batch.num_rows - 1, 0)), batch.slice(1)
+    new = pc.or_(pc.not_equal(before["file_name"], after["file_name"]), pc.not_equal(before["block"], after["block"]))
+    borders = [0, *(np.flatnonzero(new.to_numpy(zero_copy_only=False)) + 1), batch.num_rows]
+    return list(zip(borders, borders[1:])) if batch.num_rows else []
+
+
+def _open_after(outside: np.ndarray, inside: np.ndarray, start: bool) -> np.ndarray:
+    """Whether each line leaves a quoted field open, with ``start`` before the first of them."""
+    swaps = np.cumsum(outside & ~inside)
+    last = np.maximum.accumulate(np.where(outside == inside, np.arange(len(outside)), -1))  # the last line that sets the state
+    return np.where(last >= 0, outside[last], start) ^ ((swaps - np.where(last >= 0, swaps[last], 0)) % 2 == 1)
+
+
+def _flags(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [batch[name].to_numpy(zero_copy_only=False) for name in ("outside", "inside")]
+
+
+def _joined_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per range: its number of lines, and its state at the end if it begins outside or inside of quotes."""
+    ranges: dict[tuple, list] = {}
+    for batch in batches:
+        outside, inside = _flags(batch)
+        for a, b in _runs(batch):
+            found = ranges.setdefault((batch["file_name"][a].as_py(), batch["block"][a].as_py()), [0, False, True])
+            found[:] = [found[0] + b - a, *(bool(_open_after(outside[a:b], inside[a:b], start)[-1]) for start in found[1:])]
+    if ranges:
+        columns = zip(*[(*key, *found) for key, found in ranges.items()])
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["file_name", "block", "lines", "outside", "inside"])
+
+
+def _put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The records of each range; the first one may continue an earlier range, and the last one may stay open."""
+    key, held, state, continues, number = None, [], False, False, 0
+
+    def rows(text: pa.Array, starts: np.ndarray, stays_open: bool) -> pa.RecordBatch:
+        lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(text)), "int32"), text)
+        first = np.arange(len(starts)) == 0
+        return pa.RecordBatch.from_arrays([
+            pa.array([key[0]]).take(pa.array(np.zeros(len(starts), "int64"))), pa.array(np.full(len(starts), key[1])), pa.array(number + starts),
+            pc.binary_join(lists, "\n"), pa.array(first & continues), pa.array(np.full(len(starts), stays_open))], RECORDS)
+
+    for batch in batches:
+        outside, inside = _flags(batch)
+        for a, b in _runs(batch):
+            if key != (now := (batch["file_name"][a].as_py(), batch["block"][a].as_py())):
+                if held:
+                    yield rows(pa.concat_arrays(held), np.array([0]), True)
+                key, held, state, number = now, [], batch["start"][a].as_py(), batch["offset"][a].as_py() + 1
+                continues = state
+            after = _open_after(outside[a:b], inside[a:b], state)
+            begins = np.flatnonzero(~np.append(state, after[:-1]))
+            closed, state = np.flatnonzero(~after), bool(after[-1])
+            end = closed[-1] + 1 if len(closed) else 0
+            if end:
+                text = pa.concat_arrays([*held, batch["line"].slice(a, end)])
+                yield rows(text, np.unique(np.append(0, len(text) - end + begins[begins < end])), False)
+                held, continues, number = [], False, number + len(text)
+            if end < b - a:
+                held.append(batch["line"].slice(a + end, b - a - end))
+    if held:
+        yield rows(pa.concat_arrays(held), np.array([0]), True)
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the CSV files under ``path``: ``file_name``, ``line_no`` of its first line, and ``line``.
 
@@ -48,33 +118,30 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     follows it.
     """
     raw = spark.read.option("lineSep", "\n").text(path)
+    raw = raw.select(F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
+    # Both passes must see the same ranges, also if the cluster grows in between; an RDD keeps them.
+    raw = DataFrame(spark._jsparkSession.createDataFrame(raw._jdf.toJavaRDD(), raw._jdf.schema()), spark)
     quoted = F.col("line").contains('"')  # most lines have no quotes and keep the state
-    outside, inside = quoted & F.col("line").rlike(OPENS), ~quoted | F.col("line").rlike(STAYS_OPEN)
-    lines = raw.select(F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
-                       F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"))
-    # A swap turns both states around; equal ends of both mean that the line sets the state.
-    lines = lines.withColumns({"swaps": (outside & ~inside).cast("int"), "set": F.when(outside == inside, outside)})
-    lines = _quoted_before(lines, ["file_name", "block"], "at").withColumn("no", F.row_number().over(Window.partitionBy("file_name", "block").orderBy("at")))
-    lines = materialize(lines)
-
-    last = F.max_by(F.struct("set", "swaps", "earlier"), "at")
-    joined = lambda end: (F.coalesce(end["set"], end["earlier"]["set"]), F.when(end["set"].isNotNull(), 0).otherwise(end["earlier"]["swaps"] + end["swaps"]))
-    blocks = lines.groupBy("file_name", "block").agg(last.alias("end"), F.count(F.lit(1)).alias("lines"))
-    state, swaps = joined(F.col("end"))
-    blocks = _quoted_before(blocks.select("file_name", "block", "lines", state.alias("set"), swaps.alias("swaps")), ["file_name"], "block")
+    lines = raw.withColumns({"outside": quoted & F.col("line").rlike(OPENS), "inside": ~quoted | F.col("line").rlike(STAYS_OPEN)})
+
+    blocks = materialize(lines.drop("line").mapInArrow(_joined_steps, "file_name string, block long, lines long, outside boolean, inside boolean"))
+    # A swap turns both states around; equal ends of both mean that the range sets the state.
+    swaps, sets = (F.col("outside") & ~F.col("inside")).cast("int"), F.when(F.col("outside") == F.col("inside"), F.col("outside"))
+    blocks = _quoted_before(blocks.select("file_name", "block", "lines", sets.alias("set"), swaps.alias("swaps")), ["file_name"], "block")
     earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = materialize(blocks.select("file_name", "block", _state(F.lit(False), F.col("earlier")).alias("start"),
                                        F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("offset")))
 
-    lines = lines.join(broadcast_bounded(blocks, blocks.count()), ["file_name", "block"]).select(
-        "file_name", (F.col("offset") + F.col("no")).alias("line_no"), "line", "block", _state(F.col("start"), F.col("earlier")).alias("continues"),
-        _state(_state(F.col("start"), F.col("earlier")), F.struct("set", "swaps")).alias("open"))
-    whole = lines.where(~F.col("continues") & ~F.col("open")).select("file_name", "line_no", "line")
-    return whole.unionByName(_joined_lines(lines.where("continues or open")))
+    # One small row per range; a broadcast join leaves the lines in their order.
+    records = lines.join(F.broadcast(blocks), ["file_name", "block"]).mapInArrow(
+        _put_together, "file_name string, block long, line_no long, line string, continues boolean, open boolean")
+    whole = records.where("not continues and not open").select("file_name", "line_no", "line")
+    pieces = materialize(records.where("continues or open"))  # two per range at most
+    return whole.unionByName(materialize(_joined_lines(pieces)))
 
 
 def _joined_lines(lines: DataFrame) -> DataFrame:
-    """The records that take several lines, from their lines alone."""
+    """The records that run over several ranges, from their pieces."""
     starts = F.when(~F.col("continues"), F.col("line_no"))
     within = Window.partitionBy("file_name", "block").orderBy("line_no")
     lines = lines.withColumn("first", F.last(starts, ignorenulls=True).over(within))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from segwise.operators.scoring import materialize
 from segwise.sources import segment_files as SF
 from segwise.sources import transaction_files as TF
 from segwise.sources.csv_lines import last_position, split_fields, well_formed
@@ -32,6 +33,7 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
     fields = split_fields(F.col("line"), trim_leading=False)
     heads = lines.where("line_no = 1").select("file_name", fields.alias("names"))
     places = heads.select("file_name", F.size("names").alias("width"), F.array(*[last_position(F.col("names"), name) for name in schema.names]).alias("places"))
+    places = F.broadcast(materialize(places))  # one small row per file; the records stay where they are read
     rows = lines.where("line_no > 1 and line <> ''").select("file_name", "line_no", "line", fields.alias("fields")).join(places, "file_name")
     wrong = (F.when(F.array_contains("places", 0), "missing column").when(~well_formed(F.col("line"), False) | (F.size("fields") != F.col("width")), "field count"))
     where = F.concat_ws(" ", "file_name", F.lit("line"), "line_no", wrong)

@@ -52,6 +52,13 @@ def test_quotes_inside_plain_fields_open_nothing(spark, small_ranges, tmp_path):
     assert [row["line_no"] for row in rows][:6] == [1, 2, 3, 5, 6, 7]
 
 
+def test_lines_are_not_shuffled(spark, small_ranges, tmp_path):
+    (tmp_path / "notes.csv").write_text("\n".join(f'{i},"one\n\ntwo"' for i in range(100)), encoding="utf-8")
+    records = read_records(spark, str(tmp_path))
+    assert "hashpartitioning" not in records._jdf.queryExecution().executedPlan().toString()
+    assert sorted(row["line_no"] for row in records.collect()) == list(range(1, 301, 3))
+
+
 def test_typed_rows_of_exports(spark, tmp_path):
     # Made-up exports: other column order, CRLF line ends, a note over three lines.
     (tmp_path / "a.csv").write_bytes("note,line_id,customer_id,order_id,purchase_date,order_value\r\n"
